@@ -177,9 +177,16 @@ clean AS (
 """
 
 
-def with_clean_steps(select: str) -> str:
-    """Reference SQL: ``select`` preceded by the cleaning steps as CTEs."""
-    return "WITH " + CLEAN_STEPS_SQL.strip() + "\n" + select.strip()
+def with_clean_steps(select: str, source: str | None = None) -> str:
+    """Reference SQL: ``select`` preceded by the cleaning steps as CTEs.
+
+    ``source`` optionally replaces the raw table by a query with the nine
+    report columns.
+    """
+    steps = CLEAN_STEPS_SQL.strip()
+    if source is not None:
+        steps = f"source_reports AS ({source}),\n" + steps.replace("FROM layoff_reports", "FROM source_reports")
+    return "WITH " + steps + "\n" + select.strip()
 
 
 CLEAN_LAYOFFS_SQL = with_clean_steps("SELECT * FROM clean")

@@ -156,8 +156,11 @@ def percentage_extremes_by_industry(spark: SparkSession, folder: str) -> DataFra
     )
 
 
-def panel_rows(extract: DataFrame) -> DataFrame:
-    """Every extract row as up to six panel contributions: (panel, dim1, dim2, amount, share)."""
+def panel_rows(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every extract row as up to six panel contributions: (panel, dim1, dim2, amount, share).
+
+    Columns named in ``keep`` are carried along unchanged.
+    """
 
     def part(panel: str, cond, dim1, dim2, amount=None, share=None) -> Column:
         value = F.struct(
@@ -178,7 +181,8 @@ def panel_rows(extract: DataFrame) -> DataFrame:
         part("percentage_by_country", None, F.col("country"), None, None, F.col("percentage_laid_off")),
         part("industry_totals", None, F.col("industry"), None, total),
     )
-    return extract.select(F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("p")).select("p.*")
+    exploded = extract.select(*keep, F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("p"))
+    return exploded.select(*keep, "p.*")
 
 
 def dashboard(extract: DataFrame) -> DataFrame:
