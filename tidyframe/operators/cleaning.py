@@ -56,28 +56,22 @@ def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
     Rows with a NULL key, or whose key has no non-NULL value, keep NULL.  The
     row count never changes.
 
-    Donors are aggregated before the join (distinct key/value pairs first, so
-    a huge key collapses map-side) and only rows that need a value take part
-    in the join; the rest pass straight through.  Adaptive execution turns the
-    join into a broadcast when the measured donor table is small and splits a
-    skewed key otherwise.
+    Donors are aggregated to one row per key before the join (a literal
+    self-join would multiply rows), with a partial aggregate in every task so
+    a huge key collapses before the shuffle.  The input is scanned once:
+    adaptive execution broadcasts the donor table when its measured size is
+    small and otherwise sort-merge joins, splitting a skewed key.
     """
     donor = f"_tf_donor_{col}"
     donor_key = f"_tf_donor_{key}"
     donors = (
         df.where(F.col(key).isNotNull() & F.col(col).isNotNull())
-        .select(key, col)
-        .dropDuplicates()
-        .groupBy(key)
+        .groupBy(F.col(key).alias(donor_key))
         .agg(F.min(col).alias(donor))
-        .select(F.col(key).alias(donor_key), donor)
     )
-    have = df.where(F.col(col).isNotNull())
-    need = df.where(F.col(col).isNull())
-    filled = need.join(donors, F.col(key) == F.col(donor_key), "left").select(
-        *[F.coalesce(F.col(donor), F.col(c)).alias(c) if c == col else F.col(c) for c in df.columns]
+    return df.join(donors, F.col(key) == F.col(donor_key), "left").select(
+        *[F.coalesce(F.col(c), F.col(donor)).alias(c) if c == col else F.col(c) for c in df.columns]
     )
-    return have.unionByName(filled)
 
 
 def canonicalize(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:

@@ -45,6 +45,21 @@ CLEAN_BUCKETED_SCHEMA = StructType(list(CLEAN_SCHEMA.fields) + [StructField(BUCK
 # Default number of company buckets; raise it with the data so a bucket stays small.
 DEFAULT_BUCKETS = 32
 
+# Schemas of the tables the pipeline writes, by table name.
+TABLE_SCHEMAS = {
+    "country_totals_partials": "bucket int, country string, total_laid_off bigint",
+    "country_totals": "country string, total_laid_off bigint",
+    "industry_totals_partials": "bucket int, industry string, total_laid_off bigint",
+    "industry_totals": "industry string, total_laid_off bigint",
+    "monthly_partials": "bucket int, dates string, total_laid_off bigint",
+    "monthly_running_total": "dates string, rolling_total_layoffs bigint",
+    "company_year_partials": "bucket int, company string, years int, total_laid_off bigint",
+    "top_companies_per_year": "company string, total_laid_off bigint, ranking int, years int",
+    "dashboard_partials": "bucket int, panel string, dim1 string, dim2 string, amount bigint, share decimal(38,18)",
+    "dashboard": "panel string, dim1 string, dim2 string, value double",
+    "quarantine": "feed_id bigint, received_at timestamp, date string, reason string, bucket int",
+}
+
 # Summaries the pipeline can keep.
 SUMMARIES = (
     "clean",
@@ -134,7 +149,8 @@ class FeedPipeline:
         return _read_or_empty(self.spark, self.path("clean"), CLEAN_SCHEMA).select(*CLEAN_SCHEMA.fieldNames())
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A table the pipeline maintains (empty until a batch writes it)."""
+        return _read_or_empty(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     # The micro-batch handler.
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
@@ -165,8 +181,7 @@ class FeedPipeline:
         no_measures = F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()
         reason = F.when(bad_date, F.lit("bad_date")).when(no_measures, F.lit("no_measures"))
         tagged = records.withColumn("_tf_reason", reason)
-        schema = "feed_id bigint, received_at timestamp, date string, reason string, bucket int"
-        held = _in_buckets(_read_or_empty(self.spark, self.path("quarantine"), schema), touched)
+        held = _in_buckets(self.table("quarantine"), touched)
         invalid = tagged.where(F.col("_tf_reason").isNotNull()).select(
             "feed_id", "received_at", "date", F.col("_tf_reason").alias("reason"), BUCKET
         )
@@ -194,14 +209,14 @@ class FeedPipeline:
     def _simple_total(self, rows: DataFrame, dim: str, name: str) -> None:
         partials = self.path(f"{name}_partials")
         _replace_partitions(agg.total_by(rows, [BUCKET, dim], "total_laid_off"), partials, BUCKET)
-        final = agg.total_by(self.spark.read.parquet(partials), [dim], "total_laid_off")
+        final = agg.total_by(self.table(f"{name}_partials"), [dim], "total_laid_off")
         final.write.mode("overwrite").parquet(self.path(name))
 
     def _monthly_running_total(self, rows: DataFrame) -> None:
         partials = self.path("monthly_partials")
         monthly = rows.withColumn("dates", month_key("date"))
         _replace_partitions(agg.total_by(monthly, [BUCKET, "dates"], "total_laid_off"), partials, BUCKET)
-        per_month = agg.total_by(self.spark.read.parquet(partials), ["dates"], "total_laid_off")
+        per_month = agg.total_by(self.table("monthly_partials"), ["dates"], "total_laid_off")
         running = agg.running_total(per_month, "dates", "total_laid_off", "rolling_total_layoffs")
         running.write.mode("overwrite").parquet(self.path("monthly_running_total"))
 
@@ -217,7 +232,7 @@ class FeedPipeline:
             per_company.unpersist()
         if not years:
             return
-        candidates = self.spark.read.parquet(partials).where(F.col("years").isin(years))
+        candidates = self.table("company_year_partials").where(F.col("years").isin(years))
         ranked = agg.top_ranks(candidates, ["years"], "total_laid_off", 3).select(
             "company", "total_laid_off", "ranking", "years"
         )
@@ -232,7 +247,7 @@ class FeedPipeline:
             .agg(F.sum("amount").alias("amount"), F.sum("share").alias("share"))
         )
         _replace_partitions(per_bucket, partials, BUCKET)
-        sums = self.spark.read.parquet(partials).groupBy("panel", "dim1", "dim2").agg(
+        sums = self.table("dashboard_partials").groupBy("panel", "dim1", "dim2").agg(
             F.sum("amount").alias("amount"), F.round(F.sum("share"), FRACTION_PLACES).alias("share")
         )
         value = F.when(F.col("panel") == "percentage_by_country", F.col("share").cast("double")).otherwise(
