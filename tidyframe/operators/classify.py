@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyframe.workspace import shared_root
+
 # Stand-in for a NULL feature value, so missing is a category of its own.
 MISSING = "\u0000"
 # Largest table of counts or classes shipped whole to every task.
@@ -68,23 +70,33 @@ def _bounded(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
 def fit(rows: DataFrame, label: str, features: Sequence[str]) -> NaiveBayesModel:
     """Learn counts from the rows whose ``label`` is not NULL."""
     features = list(features)
+    if not features:
+        raise ValueError("at least one feature is needed")
     labelled = rows.where(F.col(label).isNotNull())
+    shared_root(rows.sparkSession)
+    # Counts are reused by several small actions below and by scoring, so they
+    # are written to the shared checkpoint folder once.
     counts = (
         labelled.select(F.col(label).cast("string").alias("label"), F.explode(_feature_pairs(features)).alias("p"))
         .groupBy("p.feature", "p.value", "label")
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
     # One number per feature and the labelled row count: a handful of scalars.
     vocab = {
         r["feature"]: r["vocab"]
         for r in counts.groupBy("feature").agg(F.countDistinct("value").alias("vocab")).collect()
     }
-    class_counts = labelled.groupBy(F.col(label).cast("string").alias("label")).agg(F.count(F.lit(1)).alias("n_c"))
+    class_counts = (
+        counts.where(F.col("feature") == F.lit(features[0]))
+        .groupBy("label")
+        .agg(F.sum("n").alias("n_c"))
+    )
     total = class_counts.agg(F.sum("n_c")).first()[0] or 0
     base = F.log(F.col("n_c")) - F.lit(math.log(total) if total else 0.0)
     for f in features:
         base = base - F.log(F.col("n_c") + F.lit(vocab.get(f, 0)))
-    classes = class_counts.select("label", F.round(base, SCORE_PLACES).alias("base"))
+    classes = class_counts.select("label", F.round(base, SCORE_PLACES).alias("base")).checkpoint()
     best = classes.agg(F.max(F.struct("base", "label")).alias("b")).first()["b"]
     fallback = (best["base"], best["label"]) if best is not None else None
     return NaiveBayesModel(counts=counts, classes=classes, features=features, fallback=fallback)

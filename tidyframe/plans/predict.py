@@ -18,6 +18,7 @@ from tidyframe.operators import classify, cleaning
 from tidyframe.plans.clean import standardize
 from tidyframe.schemas import CLEAN_SCHEMA
 from tidyframe.sources.tables import read_aliases, read_reports
+from tidyframe.workspace import shared_root
 
 # Features the industry is predicted from; the bands are log2 size classes.
 FEATURES = ["location", "country", "stage", "size_band", "funds_band"]
@@ -43,7 +44,9 @@ def labelled_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_missing_industry(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised reports without an industry, each with ``predicted_industry``."""
-    reports = labelled_reports(spark, folder)
+    shared_root(spark)
+    # Read twice (training and scoring): materialise once in the shared folder.
+    reports = labelled_reports(spark, folder).checkpoint()
     model = classify.fit(reports, "industry", FEATURES)
     missing = reports.where(F.col("industry").isNull())
     scored = classify.predict(model, missing, "predicted_industry")
@@ -52,5 +55,6 @@ def predict_missing_industry(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_prediction_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the industry prediction against always guessing the commonest industry."""
-    reports = labelled_reports(spark, folder).select("industry", *FEATURES)
+    shared_root(spark)
+    reports = labelled_reports(spark, folder).select("industry", *FEATURES).checkpoint()
     return classify.holdout_accuracy(reports, "industry", FEATURES)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyframe.plans.clean import with_clean_steps
 from tidyframe.plans.dashboard import REFRESH_DASHBOARD_SQL
 from tidyframe.schemas import REPORT_COLUMNS
-from tidyframe.streaming.feed import FeedPipeline, _read_or_empty, source_path
+from tidyframe.streaming.feed import FeedPipeline, source_path
 from tidyframe.workspace import fresh_path
 
 
@@ -39,48 +39,36 @@ def stream_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_country_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Layoffs per country over the cleaned feed, kept current."""
-    pipeline = run_pipeline(spark, folder, "feed_country_totals", ["country_totals"])
-    return _read_or_empty(spark, pipeline.path("country_totals"), "country string, total_laid_off bigint")
+    return run_pipeline(spark, folder, "feed_country_totals", ["country_totals"]).table("country_totals")
 
 
 def stream_industry_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Layoffs per industry over the cleaned feed, kept current."""
-    pipeline = run_pipeline(spark, folder, "feed_industry_totals", ["industry_totals"])
-    return _read_or_empty(spark, pipeline.path("industry_totals"), "industry string, total_laid_off bigint")
+    return run_pipeline(spark, folder, "feed_industry_totals", ["industry_totals"]).table("industry_totals")
 
 
 def stream_monthly_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Running monthly layoff total over the cleaned feed, kept current."""
     pipeline = run_pipeline(spark, folder, "feed_monthly_running_total", ["monthly_running_total"])
-    return _read_or_empty(
-        spark, pipeline.path("monthly_running_total"), "dates string, rolling_total_layoffs bigint"
-    )
+    return pipeline.table("monthly_running_total")
 
 
 def stream_top_companies_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly top-three company ranking over the cleaned feed, kept current."""
     pipeline = run_pipeline(spark, folder, "feed_top_companies_per_year", ["top_companies_per_year"])
-    table = _read_or_empty(
-        spark,
-        pipeline.path("top_companies_per_year"),
-        "company string, total_laid_off bigint, ranking int, years int",
-    )
+    table = pipeline.table("top_companies_per_year")
     return table.select("company", "years", "total_laid_off", "ranking")
 
 
 def stream_refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The six dashboard panels over the cleaned, typed feed, kept current."""
-    pipeline = run_pipeline(spark, folder, "feed_dashboard", ["dashboard"])
-    return _read_or_empty(spark, pipeline.path("dashboard"), "panel string, dim1 string, dim2 string, value double")
+    return run_pipeline(spark, folder, "feed_dashboard", ["dashboard"]).table("dashboard")
 
 
 def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records that can never become clean rows, diverted while the stream runs."""
     pipeline = run_pipeline(spark, folder, "feed_quarantine", quarantine=True)
-    table = _read_or_empty(
-        spark, pipeline.path("quarantine"), "feed_id bigint, received_at timestamp, date string, reason string"
-    )
-    return table.select("feed_id", "received_at", "date", "reason")
+    return pipeline.table("quarantine").select("feed_id", "received_at", "date", "reason")
 
 
 _FEED_RECORDS_SQL = (
