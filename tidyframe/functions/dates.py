@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year text: one- or two-digit month and day, four-digit year, nothing around it.
-MONTH_DAY_YEAR_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+MONTH_DAY_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c) -> Column:
@@ -17,14 +17,11 @@ def parse_month_day_year(c) -> Column:
     """Parse month/day/year text such as ``3/6/2022`` or ``03/06/2022`` into a date.
 
     Anything else gives NULL: other layouts, two-digit years, surrounding
-    spaces, and days that do not exist in the calendar (``2/30/2023``).
+    spaces, extra leading zeros, and days that do not exist in the calendar
+    (``2/30/2023``).  One shape check, then a strict calendar parse.
     """
     c = _col(c)
-    month = F.regexp_extract(c, MONTH_DAY_YEAR_PATTERN, 1)
-    day = F.regexp_extract(c, MONTH_DAY_YEAR_PATTERN, 2)
-    year = F.regexp_extract(c, MONTH_DAY_YEAR_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(c.rlike(MONTH_DAY_YEAR_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(c.rlike(MONTH_DAY_YEAR_PATTERN), F.try_to_date(c, "M/d/yyyy"))
 
 
 def year_of(c) -> Column:

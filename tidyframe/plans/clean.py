@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyframe.operators import cleaning, dedup
 from tidyframe.schemas import CLEAN_SCHEMA, REPORT_COLUMNS, REQUIRED_TEXT_COLUMNS
-from tidyframe.sources.tables import read_reports, table_path, write_snapshot
+from tidyframe.sources.tables import balanced_rows_per_file, read_reports, table_path, write_snapshot
 from tidyframe.workspace import fresh_path, stable_path
 
 # Industry spellings the cleaning job folds into one label (variant -> label).
@@ -106,7 +106,8 @@ def clean_layoffs(spark: SparkSession, folder: str) -> DataFrame:
     written once.  A rerun replaces the table with the same rows.
     """
     source = table_path(folder, "layoff_reports")
-    staging = write_snapshot(read_reports(spark, folder), fresh_path(spark, "layoffs_staging"))
+    raw = read_reports(spark, folder)
+    staging = write_snapshot(raw, fresh_path(spark, "layoffs_staging"), rows_per_file=balanced_rows_per_file(raw))
     target = stable_path(spark, "layoffs_clean", spark.sparkContext.applicationId, source)
     result = write_snapshot(clean(staging), target, mode="overwrite")
     _CLEAN_TABLES[_source_key(spark, folder)] = target

@@ -90,16 +90,40 @@ def append_columns(df: DataFrame, table: str, cols: Sequence[str]) -> None:
         spark.catalog.dropTempView(view)
 
 
-def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+# Bounds on rows per file of a snapshot of an input table.
+MIN_ROWS_PER_FILE = 10_000
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def write_snapshot(
+    df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int | None = None
+) -> DataFrame:
     """Write ``df`` as a Parquet folder and return the table read back from it.
 
     Reading back cuts the lineage: later jobs start from the written files and
     a lost executor does not force the upstream plan to run again.
+    ``rows_per_file`` caps the rows of one output file.
     """
-    df.write.mode(mode).parquet(path)
+    writer = df.write.mode(mode)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", str(rows_per_file))
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def balanced_rows_per_file(table: DataFrame) -> int:
+    """Rows per file that give every core of the cluster a share of a snapshot.
+
+    Meant for a table read straight from Parquet, whose row count comes from
+    file footers without a scan.  An input stored as one large file then
+    becomes several files, so every later stage reads it in parallel.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    rows = table.count()
+    share = -(-rows // max(2 * cores, 1))
+    return min(max(share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+
+
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """One row per column of ``table``: position, column_name, data_type and row_count.
 

@@ -95,10 +95,21 @@ def _in_buckets(df: DataFrame, touched: list[int]) -> DataFrame:
     return df.where(F.col(BUCKET).isin(touched))
 
 
+def _rebalanced(df: DataFrame, by: str) -> DataFrame:
+    """Group rows of one partition value into few tasks before a partitioned write.
+
+    Adaptive execution merges small partition values into one task and splits
+    a large one over several, so a bucket holding a huge company neither lands
+    in one task nor leaves a file per task in every bucket.
+    """
+    return df.hint("rebalance", by)
+
+
 def _replace_partitions(df: DataFrame, path: str, by: str) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        _rebalanced(df, by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
         .parquet(path)
@@ -171,7 +182,7 @@ class FeedPipeline:
     def _stage(self, records: DataFrame, touched: list[int]) -> None:
         held = _in_buckets(self.staged(), touched).select(BUCKET, "feed_id")
         fresh = records.join(held, [BUCKET, "feed_id"], "left_anti")
-        fresh.select(*FEED_SCHEMA.fieldNames(), BUCKET).write.mode("append").partitionBy(BUCKET).parquet(
+        _rebalanced(fresh.select(*FEED_SCHEMA.fieldNames(), BUCKET), BUCKET).write.mode("append").partitionBy(BUCKET).parquet(
             self.path("staging")
         )
 
@@ -185,9 +196,8 @@ class FeedPipeline:
         invalid = tagged.where(F.col("_tf_reason").isNotNull()).select(
             "feed_id", "received_at", "date", F.col("_tf_reason").alias("reason"), BUCKET
         )
-        invalid.join(held.select(BUCKET, "feed_id"), [BUCKET, "feed_id"], "left_anti").write.mode(
-            "append"
-        ).partitionBy(BUCKET).parquet(self.path("quarantine"))
+        fresh = invalid.join(held.select(BUCKET, "feed_id"), [BUCKET, "feed_id"], "left_anti")
+        _rebalanced(fresh, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path("quarantine"))
         return tagged.where(F.col("_tf_reason").isNull()).drop("_tf_reason")
 
     def _refresh(self, touched: list[int]) -> None:
