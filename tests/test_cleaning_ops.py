@@ -57,3 +57,14 @@ def test_clean_is_not_idempotent_on_rows_that_become_equal(spark):
         ("A", "L", "Crypto", 1, "0.1", "1/1/2022", "Seed", "X", 1),
     ]
     assert clean.clean(spark.createDataFrame(rows, RAW_SCHEMA)).count() == 2
+
+
+def test_collation_merges_case_and_accents_only_when_asked(spark):
+    from tidyframe.operators import aggregates as agg
+
+    df = spark.createDataFrame([("Café", 1), ("CAFE", 2), ("cafe", 3), ("Tea", 4)], "country string, total int")
+    exact = agg.total_by(df, ["country"], "total").collect()
+    assert len(exact) == 4
+    folded = {r.total: r.country.lower() for r in agg.total_by(df, ["country"], "total", collation="UNICODE_CI_AI").collect()}
+    assert set(folded) == {6, 4}
+    assert folded[6] in {"café", "cafe"}

@@ -32,10 +32,34 @@ def column_range(df: DataFrame, col: str, max_alias: str, min_alias: str) -> Dat
     return df.where(F.col(col).isNotNull()).agg(F.max(col).alias(max_alias), F.min(col).alias(min_alias))
 
 
-def total_by(df: DataFrame, dims: Sequence, measure: str, alias: str | None = None) -> DataFrame:
-    """Sum of ``measure`` per group of ``dims`` (names or named columns), as bigint."""
+def collated(dims: Sequence, collation: str | None) -> list[Column]:
+    """Grouping columns, compared under ``collation`` when one is given.
+
+    ``None`` compares exact text.  ``'UNICODE_CI_AI'`` ignores case and
+    accents, so ``Café`` and ``CAFE`` form one group; the label reported for
+    such a group is one of its spellings, and the aggregate runs sort-based
+    instead of hash-based.
+    """
+    cols = [_col(d) for d in dims]
+    if collation is None:
+        return cols
+    out = []
+    for d, c in zip(dims, cols):
+        name = d if isinstance(d, str) else None
+        collated_col = F.collate(c, collation)
+        out.append(collated_col.alias(name) if name else collated_col)
+    return out
+
+
+def total_by(
+    df: DataFrame, dims: Sequence, measure: str, alias: str | None = None, collation: str | None = None
+) -> DataFrame:
+    """Sum of ``measure`` per group of ``dims`` (names or named columns), as bigint.
+
+    Text labels compare exactly unless a ``collation`` is named (see ``collated``).
+    """
     alias = alias or measure
-    return df.groupBy(*[_col(d) for d in dims]).agg(F.sum(measure).cast("bigint").alias(alias))
+    return df.groupBy(*collated(dims, collation)).agg(F.sum(measure).cast("bigint").alias(alias))
 
 
 def top_groups(df: DataFrame, dim, measure: str, k: int, alias: str | None = None) -> DataFrame:
