@@ -8,6 +8,8 @@ marker so that '' and NULL stay different.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,13 +29,15 @@ CSV_OPTIONS = {
 }
 
 
-def to_extract(clean: DataFrame) -> DataFrame:
+def to_extract(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type clean reports as the extract: wide integers and a numeric percentage.
 
     The percentage text is read as a permissive engine reads it
     (``tidyframe.functions.leading_number``): ``'1abc'`` is 1, ``'.75'`` is 0.75.
+    Columns named in ``keep`` are carried along first.
     """
     return clean.select(
+        *keep,
         "company",
         "location",
         "industry",

@@ -1,75 +1,72 @@
 """Keep the clean table and its summaries current as feed records arrive.
 
-The feed is read with Structured Streaming and every micro-batch is handled
-in ``foreachBatch``:
-
-1. **Stage.**  Records are spread over ``buckets`` by a hash of the company.
-   A micro-batch keeps one row per ``feed_id`` and appends only the records
-   its buckets do not hold yet, so a repeated delivery, or a replayed batch
-   after a failure, adds nothing.
-2. **Clean.**  Every cleaning step works within one company (deduplication
-   compares whole rows, including the company; the industry fill looks at
-   the same company), so the clean rows of a bucket depend only on the staged
-   records of that bucket.  The buckets a batch touched are cleaned again from
-   their staged records and replace their partitions of the clean table.  A
-   late record that brings a missing industry thus fills rows emitted earlier.
-3. **Summarise.**  Each summary keeps per-bucket partial sums, replaced for
-   the touched buckets, and a small final table recomputed from the partials.
-
-Replaying a batch repeats the same writes, the checkpoint lets a stopped
-stream resume where it left off, and the result after the whole feed is read
-equals the batch cleaning job over the distinct records, whatever the
-arrival order.
+The feed is read with Structured Streaming.  Repeated deliveries are dropped
+by the stream's own deduplication state (point lookups per record, no table
+scan), and every micro-batch is handled in ``foreachBatch``:
+
+* **Ingest** (``FeedIngest``): one row per ``feed_id`` is appended to a staging
+  table; with quarantine on, records that can never become clean rows go to
+  their own table instead.
+* **Clean** (``FeedCleaner``): the stream keeps one row per distinct report
+  value.  A new value that carries an industry is final at once: its clean
+  form is appended and never revisited.  A value without one waits in a
+  ``pending`` table, bucketed by a hash of its company, and is filled from the
+  ``donors`` table (the smallest industry seen per company).  When a batch
+  lowers or first sets a company's donor, only the pending rows of that
+  company's bucket are filled again; otherwise only the batch's own pending
+  rows are.  A late record that brings a missing industry thus updates rows
+  emitted earlier, and the work of a batch follows its own size plus the rows
+  still waiting for an industry, not the size of the largest company.
+* **Summaries**: totals of the final rows are kept as cumulative versions,
+  one per batch; totals of filled rows are kept per bucket and replaced for
+  the buckets a batch refilled.  The small final tables are recomputed from
+  both.
+
+Every write replaces the partitions that belong to its batch id (or its
+bucket), so a batch replayed after a failure writes the same files again, and
+the checkpoint lets a stopped stream resume where it left off.  After the
+whole feed is read, the clean table equals the batch cleaning job over the
+distinct records, whatever the arrival order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidyframe.functions import month_key, parse_month_day_year, year_of
 from tidyframe.operators import aggregates as agg
 from tidyframe.plans import clean as cleaning_job
-from tidyframe.plans.dashboard import FRACTION_PLACES, panel_rows
-from tidyframe.schemas import CLEAN_SCHEMA, FEED_SCHEMA, REPORT_COLUMNS
+from tidyframe.plans.dashboard import EXACT_FRACTION, FRACTION_PLACES, panel_rows
+from tidyframe.schemas import CLEAN_SCHEMA, FEED_SCHEMA, RAW_SCHEMA, REPORT_COLUMNS
 from tidyframe.sources.extract import to_extract
 from tidyframe.sources.tables import table_path
+from tidyframe.workspace import shared_root
 
 BUCKET = "bucket"
-STAGED_SCHEMA = StructType(list(FEED_SCHEMA.fields) + [StructField(BUCKET, IntegerType(), True)])
-CLEAN_BUCKETED_SCHEMA = StructType(list(CLEAN_SCHEMA.fields) + [StructField(BUCKET, IntegerType(), True)])
-# Default number of company buckets; raise it with the data so a bucket stays small.
+EPOCH = "epoch"
+VERSION = "v"
+# Default number of company buckets; raise it with the number of companies.
 DEFAULT_BUCKETS = 32
 
-# Schemas of the tables the pipeline writes, by table name.
+_RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+_CLEAN_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields)
+_FEED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+
+# Schemas of the tables the pipelines write, by table name.
 TABLE_SCHEMAS = {
-    "country_totals_partials": "bucket int, country string, total_laid_off bigint",
-    "country_totals": "country string, total_laid_off bigint",
-    "industry_totals_partials": "bucket int, industry string, total_laid_off bigint",
-    "industry_totals": "industry string, total_laid_off bigint",
-    "monthly_partials": "bucket int, dates string, total_laid_off bigint",
-    "monthly_running_total": "dates string, rolling_total_layoffs bigint",
-    "company_year_partials": "bucket int, company string, years int, total_laid_off bigint",
-    "top_companies_per_year": "company string, total_laid_off bigint, ranking int, years int",
-    "dashboard_partials": "bucket int, panel string, dim1 string, dim2 string, amount bigint, share decimal(38,18)",
-    "dashboard": "panel string, dim1 string, dim2 string, value double",
-    "quarantine": "feed_id bigint, received_at timestamp, date string, reason string, bucket int",
+    "staging": f"{_FEED_DDL}, {EPOCH} int",
+    "quarantine": f"feed_id bigint, received_at timestamp, date string, reason string, {EPOCH} int",
+    "pending": f"{_RAW_DDL}, {BUCKET} int, {EPOCH} int",
+    "donors": f"company string, donor string, since_epoch int, {BUCKET} int",
+    "clean_fixed": f"{_CLEAN_DDL}, {EPOCH} int",
+    "clean_filled": f"{_CLEAN_DDL}, {BUCKET} int, {EPOCH} int",
 }
 
-# Summaries the pipeline can keep.
-SUMMARIES = (
-    "clean",
-    "country_totals",
-    "industry_totals",
-    "monthly_running_total",
-    "top_companies_per_year",
-    "dashboard",
-)
-
 
 def company_bucket(buckets: int) -> F.Column:
     """Bucket of a record: a hash of its company text (NULL companies share one bucket)."""
@@ -77,74 +74,56 @@ def company_bucket(buckets: int) -> F.Column:
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open the report feed at ``source`` (a Parquet file or folder) as a stream."""
+    """Open the report feed at ``source`` (a folder, or a glob of Parquet files) as a stream."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def source_path(folder: str) -> str:
+    """Location of the report feed inside ``folder``, as a stream source path.
+
+    The file stream source watches folders; a glob that matches the table's
+    name works whether the table is one Parquet file or a folder of them.
+    """
+    return table_path(folder, "report_feed") + "*"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def _in_buckets(df: DataFrame, touched: list[int]) -> DataFrame:
-    return df.where(F.col(BUCKET).isin(touched))
+def _replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
 
-
-def _rebalanced(df: DataFrame, by: str) -> DataFrame:
-    """Group rows of one partition value into few tasks before a partitioned write.
-
-    Adaptive execution merges small partition values into one task and splits
-    a large one over several, so a bucket holding a huge company neither lands
-    in one task nor leaves a file per task in every bucket.
+    Rows are rebalanced by the partition columns first: adaptive execution
+    merges small partitions into one task and splits a large one over
+    several, so a bucket holding a huge company never lands in one task.
     """
-    return df.hint("rebalance", by)
-
-
-def _replace_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
     (
-        _rebalanced(df, by)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
+        .partitionBy(*by)
         .parquet(path)
     )
 
 
-class FeedPipeline:
-    """Stage, clean and summarise the report feed, one micro-batch at a time.
+def _bounded_values(df: DataFrame, col: str) -> list:
+    """Distinct values of a column with a small, fixed range (bucket ids, years)."""
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
-    ``workdir`` holds the checkpoint and every table the pipeline writes.
-    ``summaries`` names what to maintain besides the staged records (see
-    ``SUMMARIES``); with ``quarantine`` the records that can never become
-    clean rows go to their own table and only valid records are staged.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        workdir: str,
-        summaries: Iterable[str] = (),
-        buckets: int = DEFAULT_BUCKETS,
-        quarantine: bool = False,
-    ):
-        unknown = set(summaries) - set(SUMMARIES)
-        if unknown:
-            raise ValueError(f"unknown summaries: {sorted(unknown)}")
+class _Pipeline:
+    def __init__(self, spark: SparkSession, workdir: str):
+        shared_root(spark)
         self.spark = spark
         self.workdir = workdir.rstrip("/")
-        self.summaries = set(summaries)
-        if self.summaries:
-            self.summaries.add("clean")
-        self.buckets = buckets
-        self.quarantine = quarantine
 
-    # Table locations.
     def path(self, name: str) -> str:
         return f"{self.workdir}/{name}"
 
@@ -152,125 +131,22 @@ class FeedPipeline:
     def checkpoint(self) -> str:
         return self.path("_checkpoint")
 
-    # Readers of what the pipeline maintains.
-    def staged(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path("staging"), STAGED_SCHEMA)
-
-    def clean_table(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path("clean"), CLEAN_SCHEMA).select(*CLEAN_SCHEMA.fieldNames())
-
     def table(self, name: str) -> DataFrame:
         """A table the pipeline maintains (empty until a batch writes it)."""
-        return _read_or_empty(self.spark, self.path(name), TABLE_SCHEMAS[name])
+        return _read_or_empty(self.spark, self.path(name), self._schema(name))
 
-    # The micro-batch handler.
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        records = batch.dropDuplicates(["feed_id"]).withColumn(BUCKET, company_bucket(self.buckets))
-        records = records.persist()
-        try:
-            touched = sorted(r[0] for r in records.select(BUCKET).distinct().collect())
-            if not touched:
-                return
-            if self.quarantine:
-                records = self._divert_invalid(records, touched)
-            self._stage(records, touched)
-            if "clean" in self.summaries:
-                self._refresh(touched)
-        finally:
-            records.unpersist()
+    def _schema(self, name: str):
+        return TABLE_SCHEMAS[name]
 
-    def _stage(self, records: DataFrame, touched: list[int]) -> None:
-        held = _in_buckets(self.staged(), touched).select(BUCKET, "feed_id")
-        fresh = records.join(held, [BUCKET, "feed_id"], "left_anti")
-        _rebalanced(fresh.select(*FEED_SCHEMA.fieldNames(), BUCKET), BUCKET).write.mode("append").partitionBy(BUCKET).parquet(
-            self.path("staging")
-        )
+    def _deduplicated(self, stream: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
-    def _divert_invalid(self, records: DataFrame, touched: list[int]) -> DataFrame:
-        parsed = parse_month_day_year("date")
-        bad_date = F.col("date").isNotNull() & parsed.isNull()
-        no_measures = F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()
-        reason = F.when(bad_date, F.lit("bad_date")).when(no_measures, F.lit("no_measures"))
-        tagged = records.withColumn("_tf_reason", reason)
-        held = _in_buckets(self.table("quarantine"), touched)
-        invalid = tagged.where(F.col("_tf_reason").isNotNull()).select(
-            "feed_id", "received_at", "date", F.col("_tf_reason").alias("reason"), BUCKET
-        )
-        fresh = invalid.join(held.select(BUCKET, "feed_id"), [BUCKET, "feed_id"], "left_anti")
-        _rebalanced(fresh, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path("quarantine"))
-        return tagged.where(F.col("_tf_reason").isNull()).drop("_tf_reason")
-
-    def _refresh(self, touched: list[int]) -> None:
-        staged = _in_buckets(self.staged(), touched).select(*REPORT_COLUMNS)
-        cleaned = cleaning_job.clean(staged).withColumn(BUCKET, company_bucket(self.buckets))
-        _replace_partitions(cleaned, self.path("clean"), BUCKET)
-        rows = _in_buckets(self.spark.read.schema(CLEAN_BUCKETED_SCHEMA).parquet(self.path("clean")), touched)
-        if "country_totals" in self.summaries:
-            self._simple_total(rows, "country", "country_totals")
-        if "industry_totals" in self.summaries:
-            self._simple_total(rows, "industry", "industry_totals")
-        if "monthly_running_total" in self.summaries:
-            self._monthly_running_total(rows)
-        if "top_companies_per_year" in self.summaries:
-            self._top_companies_per_year(rows)
-        if "dashboard" in self.summaries:
-            self._dashboard(rows)
-
-    def _simple_total(self, rows: DataFrame, dim: str, name: str) -> None:
-        partials = self.path(f"{name}_partials")
-        _replace_partitions(agg.total_by(rows, [BUCKET, dim], "total_laid_off"), partials, BUCKET)
-        final = agg.total_by(self.table(f"{name}_partials"), [dim], "total_laid_off")
-        final.write.mode("overwrite").parquet(self.path(name))
-
-    def _monthly_running_total(self, rows: DataFrame) -> None:
-        partials = self.path("monthly_partials")
-        monthly = rows.withColumn("dates", month_key("date"))
-        _replace_partitions(agg.total_by(monthly, [BUCKET, "dates"], "total_laid_off"), partials, BUCKET)
-        per_month = agg.total_by(self.table("monthly_partials"), ["dates"], "total_laid_off")
-        running = agg.running_total(per_month, "dates", "total_laid_off", "rolling_total_layoffs")
-        running.write.mode("overwrite").parquet(self.path("monthly_running_total"))
-
-    def _top_companies_per_year(self, rows: DataFrame) -> None:
-        partials = self.path("company_year_partials")
-        per_company = agg.total_by(
-            rows.withColumn("years", year_of("date")), [BUCKET, "company", "years"], "total_laid_off"
-        ).persist()
-        try:
-            years = sorted(r[0] for r in per_company.select("years").distinct().collect() if r[0] is not None)
-            _replace_partitions(per_company, partials, BUCKET)
-        finally:
-            per_company.unpersist()
-        if not years:
-            return
-        candidates = self.table("company_year_partials").where(F.col("years").isin(years))
-        ranked = agg.top_ranks(candidates, ["years"], "total_laid_off", 3).select(
-            "company", "total_laid_off", "ranking", "years"
-        )
-        _replace_partitions(ranked, self.path("top_companies_per_year"), "years")
-
-    def _dashboard(self, rows: DataFrame) -> None:
-        partials = self.path("dashboard_partials")
-        extract_rows = to_extract(rows).withColumn(BUCKET, company_bucket(self.buckets))
-        per_bucket = (
-            panel_rows(extract_rows, keep=[BUCKET])
-            .groupBy(BUCKET, "panel", "dim1", "dim2")
-            .agg(F.sum("amount").alias("amount"), F.sum("share").alias("share"))
-        )
-        _replace_partitions(per_bucket, partials, BUCKET)
-        sums = self.table("dashboard_partials").groupBy("panel", "dim1", "dim2").agg(
-            F.sum("amount").alias("amount"), F.round(F.sum("share"), FRACTION_PLACES).alias("share")
-        )
-        value = F.when(F.col("panel") == "percentage_by_country", F.col("share").cast("double")).otherwise(
-            F.col("amount").cast("double")
-        )
-        sums.select("panel", "dim1", "dim2", value.alias("value")).write.mode("overwrite").parquet(
-            self.path("dashboard")
-        )
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        raise NotImplementedError
 
-    # Running the stream.
     def run(self, source: str, max_files_per_trigger: int | None = None, timeout: float | None = None) -> None:
         """Process everything available at ``source``, then stop; resumes from the checkpoint."""
-        stream = read_feed_stream(self.spark, source, max_files_per_trigger)
+        stream = self._deduplicated(read_feed_stream(self.spark, source, max_files_per_trigger))
         query = (
             stream.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.checkpoint)
@@ -285,10 +161,260 @@ class FeedPipeline:
             raise query.exception()
 
 
-def source_path(folder: str) -> str:
-    """Location of the report feed inside ``folder``, as a stream source path.
+class FeedIngest(_Pipeline):
+    """Append each feed record once to ``staging``; optionally divert invalid ones to ``quarantine``.
 
-    The file stream source watches folders; a glob that matches the table's
-    name works whether the table is one Parquet file or a folder of them.
+    A record is invalid when its date text is present but not a valid
+    month/day/year date (``bad_date``) or when it carries neither a count nor
+    a percentage (``no_measures``).
     """
-    return table_path(folder, "report_feed") + "*"
+
+    def __init__(self, spark: SparkSession, workdir: str, quarantine: bool = False):
+        super().__init__(spark, workdir)
+        self.quarantine = quarantine
+
+    def _deduplicated(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["feed_id"])
+
+    def staged(self) -> DataFrame:
+        return self.table("staging").drop(EPOCH)
+
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        records = batch.dropDuplicates(["feed_id"]).withColumn(EPOCH, F.lit(epoch_id))
+        if self.quarantine:
+            bad_date = F.col("date").isNotNull() & parse_month_day_year("date").isNull()
+            no_measures = F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()
+            reason = F.when(bad_date, F.lit("bad_date")).when(no_measures, F.lit("no_measures"))
+            records = records.withColumn("reason", reason).persist()
+            try:
+                invalid = records.where(F.col("reason").isNotNull())
+                _replace_partitions(
+                    invalid.select("feed_id", "received_at", "date", "reason", EPOCH), self.path("quarantine"), [EPOCH]
+                )
+                valid = records.where(F.col("reason").isNull()).drop("reason")
+                _replace_partitions(valid, self.path("staging"), [EPOCH])
+            finally:
+                records.unpersist()
+        else:
+            _replace_partitions(records, self.path("staging"), [EPOCH])
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A total kept current over the clean rows.
+
+    ``contribute(rows, keep)`` turns clean rows into (keep..., keys...,
+    measures...), ``finish`` turns the summed totals into the published table.
+    """
+
+    keys: list[str]
+    measures: dict[str, str]
+    contribute: Callable[[DataFrame, list[str]], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+    schema: str
+
+
+def _total(rows: DataFrame, keep: list[str], key: Column) -> DataFrame:
+    return rows.select(*keep, key, F.col("total_laid_off").cast("bigint").alias("total_laid_off"))
+
+
+def _dashboard_value(totals: DataFrame) -> DataFrame:
+    value = F.when(
+        F.col("panel") == "percentage_by_country", F.round("share", FRACTION_PLACES).cast("double")
+    ).otherwise(F.col("amount").cast("double"))
+    return totals.select("panel", "dim1", "dim2", value.alias("value"))
+
+
+SUMMARIES: dict[str, Summary] = {
+    "country_totals": Summary(
+        ["country"],
+        {"total_laid_off": "bigint"},
+        lambda rows, keep: _total(rows, keep, F.col("country")),
+        lambda totals: totals,
+        "country string, total_laid_off bigint",
+    ),
+    "industry_totals": Summary(
+        ["industry"],
+        {"total_laid_off": "bigint"},
+        lambda rows, keep: _total(rows, keep, F.col("industry")),
+        lambda totals: totals,
+        "industry string, total_laid_off bigint",
+    ),
+    "monthly_running_total": Summary(
+        ["dates"],
+        {"total_laid_off": "bigint"},
+        lambda rows, keep: _total(rows, keep, month_key("date").alias("dates")),
+        lambda totals: agg.running_total(totals, "dates", "total_laid_off", "rolling_total_layoffs"),
+        "dates string, rolling_total_layoffs bigint",
+    ),
+    "top_companies_per_year": Summary(
+        ["company", "years"],
+        {"total_laid_off": "bigint"},
+        lambda rows, keep: rows.select(
+            *keep,
+            "company",
+            year_of("date").alias("years"),
+            F.col("total_laid_off").cast("bigint").alias("total_laid_off"),
+        ),
+        lambda totals: agg.top_ranks(totals.where(F.col("years").isNotNull()), ["years"], "total_laid_off", 3).select(
+            "company", "years", "total_laid_off", "ranking"
+        ),
+        "company string, years int, total_laid_off bigint, ranking int",
+    ),
+    "dashboard": Summary(
+        ["panel", "dim1", "dim2"],
+        {"amount": "bigint", "share": EXACT_FRACTION},
+        lambda rows, keep: panel_rows(to_extract(rows, keep), keep),
+        _dashboard_value,
+        "panel string, dim1 string, dim2 string, value double",
+    ),
+}
+
+
+class FeedCleaner(_Pipeline):
+    """Maintain the clean table (and any of ``SUMMARIES``) from the feed; see the module notes."""
+
+    def __init__(
+        self, spark: SparkSession, workdir: str, summaries: Iterable[str] = (), buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, workdir)
+        unknown = set(summaries) - set(SUMMARIES)
+        if unknown:
+            raise ValueError(f"unknown summaries: {sorted(unknown)}")
+        self.summaries = list(summaries)
+        self.buckets = buckets
+        self._versions: dict[str, list[int]] = {}
+
+    def _schema(self, name: str):
+        if name in TABLE_SCHEMAS:
+            return TABLE_SCHEMAS[name]
+        return SUMMARIES[name].schema
+
+    def _deduplicated(self, stream: DataFrame) -> DataFrame:
+        # Copies of a feed record repeat the whole row, so one row per report
+        # value is also one row per record's value.
+        return stream.select(*REPORT_COLUMNS).dropDuplicates(REPORT_COLUMNS)
+
+    def clean_table(self) -> DataFrame:
+        """The clean rows: final ones plus filled ones."""
+        cols = CLEAN_SCHEMA.fieldNames()
+        return self.table("clean_fixed").select(*cols).unionByName(self.table("clean_filled").select(*cols))
+
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        fresh = (
+            cleaning_job.blank_industry_nulled(batch.select(*REPORT_COLUMNS).dropDuplicates())
+            .withColumn(BUCKET, company_bucket(self.buckets))
+            .withColumn(EPOCH, F.lit(epoch_id))
+            .persist()
+        )
+        try:
+            final_rows = self._finish(fresh.where(F.col("industry").isNotNull())).drop(BUCKET)
+            _replace_partitions(final_rows, self.path("clean_fixed"), [EPOCH])
+            waiting = fresh.where(F.col("industry").isNull())
+            _replace_partitions(waiting, self.path("pending"), [BUCKET, EPOCH])
+            changed = self._update_donors(fresh, epoch_id)
+            refilled = sorted(set(changed) | set(_bounded_values(waiting, BUCKET)))
+            self._refill(changed, refilled, epoch_id)
+        finally:
+            fresh.unpersist()
+        for name in self.summaries:
+            self._summarize(name, epoch_id, refilled)
+
+    @staticmethod
+    def _finish(rows: DataFrame) -> DataFrame:
+        """Cleaning steps 4 to 7 on rows whose industry is settled."""
+        steps = cleaning_job
+        done = steps.incomplete_dropped(steps.date_typed(steps.country_trimmed(steps.industry_mapped(rows))))
+        return done.select(*CLEAN_SCHEMA.fieldNames(), *[c for c in (BUCKET, EPOCH) if c in rows.columns])
+
+    def _update_donors(self, fresh: DataFrame, epoch_id: int) -> list[int]:
+        """Merge the batch's industries into ``donors``; return buckets whose donor changed in this batch.
+
+        A donor row remembers the batch that set its value, so a replayed
+        batch finds the same changes again.
+        """
+        offered = (
+            fresh.where(F.col("company").isNotNull() & F.col("industry").isNotNull())
+            .groupBy(BUCKET, "company")
+            .agg(F.min("industry").alias("offer"))
+        )
+        touched = _bounded_values(offered, BUCKET)
+        if not touched:
+            return []
+        known = self.table("donors").where(F.col(BUCKET).isin(touched))
+        merged = known.join(offered, [BUCKET, "company"], "full_outer")
+        best = F.least(F.col("donor"), F.col("offer"))
+        kept = F.col("donor").isNotNull() & (F.col("donor") == best)
+        merged = merged.select(
+            "company",
+            best.alias("donor"),
+            F.when(kept, F.col("since_epoch")).otherwise(F.lit(epoch_id)).cast("int").alias("since_epoch"),
+            BUCKET,
+        ).checkpoint()
+        _replace_partitions(merged, self.path("donors"), [BUCKET])
+        return _bounded_values(merged.where(F.col("since_epoch") == epoch_id), BUCKET)
+
+    def _refill(self, changed: list[int], refilled: list[int], epoch_id: int) -> None:
+        """Fill pending rows: all of the changed buckets, and this batch's own everywhere."""
+        if not refilled:
+            return
+        pending = self.table("pending").where(
+            F.col(BUCKET).isin(changed) | (F.col(EPOCH) == F.lit(epoch_id))
+        )
+        donors = self.table("donors").where(F.col(BUCKET).isin(refilled)).select(
+            F.col("company").alias("_tf_donor_company"), "donor"
+        )
+        filled = pending.join(donors, F.col("company") == F.col("_tf_donor_company"), "left").withColumn(
+            "industry", F.coalesce(F.col("industry"), F.col("donor"))
+        )
+        rows = self._finish(filled.select(*REPORT_COLUMNS, BUCKET, EPOCH))
+        _replace_partitions(rows, self.path("clean_filled"), [BUCKET, EPOCH])
+
+    # Summaries.
+    def _sum(self, spec: Summary, rows: DataFrame, extra: list[str] = ()) -> DataFrame:
+        return rows.groupBy(*extra, *spec.keys).agg(
+            *[F.sum(F.col(m).cast(t)).cast(t).alias(m) for m, t in spec.measures.items()]
+        )
+
+    def _version_before(self, name: str, epoch_id: int) -> int | None:
+        versions = self._versions.get(name)
+        if versions is None:
+            found = _read_or_empty(
+                self.spark, self.path(f"{name}_fixed"), f"{self._partial_ddl(name)}, {VERSION} int"
+            )
+            versions = _bounded_values(found, VERSION)
+            self._versions[name] = versions
+        older = [v for v in versions if v < epoch_id]
+        return older[-1] if older else None
+
+    def _partial_ddl(self, name: str) -> str:
+        spec = SUMMARIES[name]
+        types = {"dates": "string", "years": "int"}
+        keys = [f"{k} {types.get(k, 'string')}" for k in spec.keys]
+        return ", ".join(keys + [f"{m} {t}" for m, t in spec.measures.items()])
+
+    def _summarize(self, name: str, epoch_id: int, refilled: list[int]) -> None:
+        spec = SUMMARIES[name]
+        ddl = self._partial_ddl(name)
+        # Final rows: cumulative totals, one version per batch.
+        final_rows = self.table("clean_fixed").where(F.col(EPOCH) == F.lit(epoch_id))
+        contribution = self._sum(spec, spec.contribute(final_rows, []))
+        before = self._version_before(name, epoch_id)
+        if before is not None:
+            previous = self.spark.read.schema(ddl).parquet(f"{self.path(name + '_fixed')}/{VERSION}={before}")
+            contribution = previous.unionByName(contribution)
+        current = f"{self.path(name + '_fixed')}/{VERSION}={epoch_id}"
+        self._sum(spec, contribution).write.mode("overwrite").parquet(current)
+        versions = self._versions.setdefault(name, [])
+        if epoch_id not in versions:
+            versions.append(epoch_id)
+            versions.sort()
+        # Filled rows: totals per bucket, replaced for the refilled buckets.
+        if refilled:
+            filled_rows = self.table("clean_filled").where(F.col(BUCKET).isin(refilled))
+            per_bucket = self._sum(spec, spec.contribute(filled_rows, [BUCKET]), [BUCKET])
+            _replace_partitions(per_bucket, self.path(f"{name}_filled"), [BUCKET])
+        fixed = self.spark.read.schema(ddl).parquet(current)
+        filled = _read_or_empty(self.spark, self.path(f"{name}_filled"), f"{ddl}, {BUCKET} int").drop(BUCKET)
+        totals = self._sum(spec, fixed.unionByName(filled))
+        spec.finish(totals).write.mode("overwrite").parquet(self.path(name))

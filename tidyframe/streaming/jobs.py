@@ -13,62 +13,65 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyframe.plans.clean import with_clean_steps
 from tidyframe.plans.dashboard import REFRESH_DASHBOARD_SQL
 from tidyframe.schemas import REPORT_COLUMNS
-from tidyframe.streaming.feed import FeedPipeline, source_path
+from tidyframe.streaming.feed import FeedCleaner, FeedIngest, source_path
 from tidyframe.workspace import fresh_path
 
 
-def run_pipeline(
-    spark: SparkSession, folder: str, name: str, summaries: Iterable[str] = (), quarantine: bool = False
-) -> FeedPipeline:
-    """Run the feed pipeline of ``folder`` into a fresh working folder and return it."""
-    pipeline = FeedPipeline(spark, fresh_path(spark, name), summaries, quarantine=quarantine)
+def run_cleaner(spark: SparkSession, folder: str, name: str, summaries: Iterable[str] = ()) -> FeedCleaner:
+    """Run the cleaning pipeline over the feed of ``folder`` into a fresh working folder."""
+    pipeline = FeedCleaner(spark, fresh_path(spark, name), summaries)
+    pipeline.run(source_path(folder))
+    return pipeline
+
+
+def run_ingest(spark: SparkSession, folder: str, name: str, quarantine: bool = False) -> FeedIngest:
+    """Run the ingest pipeline over the feed of ``folder`` into a fresh working folder."""
+    pipeline = FeedIngest(spark, fresh_path(spark, name), quarantine=quarantine)
     pipeline.run(source_path(folder))
     return pipeline
 
 
 def ingest_report_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every feed record once, repeated deliveries dropped, values unchanged."""
-    pipeline = run_pipeline(spark, folder, "feed_ingest")
-    return pipeline.staged().select("feed_id", "received_at", *REPORT_COLUMNS)
+    return run_ingest(spark, folder, "feed_ingest").staged().select("feed_id", "received_at", *REPORT_COLUMNS)
+
+
+def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records that can never become clean rows, diverted while the stream runs."""
+    pipeline = run_ingest(spark, folder, "feed_quarantine", quarantine=True)
+    return pipeline.table("quarantine").select("feed_id", "received_at", "date", "reason")
 
 
 def stream_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table maintained from the feed; late records fill earlier rows."""
-    return run_pipeline(spark, folder, "feed_clean", ["clean"]).clean_table()
+    return run_cleaner(spark, folder, "feed_clean").clean_table()
 
 
 def stream_country_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Layoffs per country over the cleaned feed, kept current."""
-    return run_pipeline(spark, folder, "feed_country_totals", ["country_totals"]).table("country_totals")
+    return run_cleaner(spark, folder, "feed_country_totals", ["country_totals"]).table("country_totals")
 
 
 def stream_industry_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Layoffs per industry over the cleaned feed, kept current."""
-    return run_pipeline(spark, folder, "feed_industry_totals", ["industry_totals"]).table("industry_totals")
+    return run_cleaner(spark, folder, "feed_industry_totals", ["industry_totals"]).table("industry_totals")
 
 
 def stream_monthly_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Running monthly layoff total over the cleaned feed, kept current."""
-    pipeline = run_pipeline(spark, folder, "feed_monthly_running_total", ["monthly_running_total"])
+    pipeline = run_cleaner(spark, folder, "feed_monthly_running_total", ["monthly_running_total"])
     return pipeline.table("monthly_running_total")
 
 
 def stream_top_companies_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly top-three company ranking over the cleaned feed, kept current."""
-    pipeline = run_pipeline(spark, folder, "feed_top_companies_per_year", ["top_companies_per_year"])
-    table = pipeline.table("top_companies_per_year")
-    return table.select("company", "years", "total_laid_off", "ranking")
+    pipeline = run_cleaner(spark, folder, "feed_top_companies_per_year", ["top_companies_per_year"])
+    return pipeline.table("top_companies_per_year").select("company", "years", "total_laid_off", "ranking")
 
 
 def stream_refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The six dashboard panels over the cleaned, typed feed, kept current."""
-    return run_pipeline(spark, folder, "feed_dashboard", ["dashboard"]).table("dashboard")
-
-
-def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed records that can never become clean rows, diverted while the stream runs."""
-    pipeline = run_pipeline(spark, folder, "feed_quarantine", quarantine=True)
-    return pipeline.table("quarantine").select("feed_id", "received_at", "date", "reason")
+    return run_cleaner(spark, folder, "feed_dashboard", ["dashboard"]).table("dashboard")
 
 
 _FEED_RECORDS_SQL = (
