@@ -34,6 +34,12 @@ def month_key(c) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
+def quarter_key(c) -> Column:
+    """The calendar quarter of a date as ``yyyy-Qn`` text, so text order is time order."""
+    c = _col(c)
+    return F.concat(F.lpad(F.year(c).cast("string"), 4, "0"), F.lit("-Q"), F.quarter(c).cast("string"))
+
+
 def year_start(c) -> Column:
     """January 1 of the date's year, as a date."""
     return F.trunc(_col(c), "year")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.functions import leading_number, month_key, year_of
+from tidyframe.functions import leading_number, month_key, quarter_key, year_of
 from tidyframe.operators import aggregates as agg
 from tidyframe.plans.clean import clean_reports, with_clean_steps
 from tidyframe.sources.tables import read_reports
@@ -141,6 +141,12 @@ def monthly_totals_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return agg.total_by(_months(clean_reports(spark, folder)), ["country", "dates"], "total_laid_off")
 
 
+def quarterly_totals_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """People laid off per country and calendar quarter (``yyyy-Qn``), between the monthly and yearly views."""
+    clean = clean_reports(spark, folder)
+    return agg.total_by(clean.withColumn("quarter", quarter_key("date")), ["country", "quarter"], "total_laid_off")
+
+
 def yearly_totals_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     """People laid off per industry and year."""
     return agg.total_by(_years(clean_reports(spark, folder)), ["industry", "years"], "total_laid_off")
@@ -282,6 +288,10 @@ MONTHLY_TOTALS_BY_COUNTRY_SQL = with_clean_steps(
     "SELECT country, strftime(date, '%Y-%m') AS dates, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off "
     "FROM clean GROUP BY 1, 2"
 )
+QUARTERLY_TOTALS_BY_COUNTRY_SQL = with_clean_steps(
+    "SELECT country, lpad(CAST(year(date) AS VARCHAR), 4, '0') || '-Q' || CAST(quarter(date) AS VARCHAR) AS quarter, "
+    "CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off FROM clean GROUP BY 1, 2"
+)
 YEARLY_TOTALS_BY_INDUSTRY_SQL = with_clean_steps(
     "SELECT industry, CAST(year(date) AS INTEGER) AS years, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off "
     "FROM clean GROUP BY 1, 2"

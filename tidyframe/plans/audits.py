@@ -207,14 +207,13 @@ def cleaning_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplicated reports the last cleaning step drops, each with its first failed rule.
+def rejected_reports(raw: DataFrame) -> DataFrame:
+    """The deduplicated reports the last cleaning step drops, each with its first failed rule (lazy).
 
     ``no_measures``: neither a count nor a percentage; else ``bad_date``: a
-    date text that does not parse; else ``missing_value``.  The rows are
-    written to a quarantine table and read back.
+    date text that does not parse; else ``missing_value``.
     """
-    before_dates = run_steps(read_reports(spark, folder), 5).withColumn("_tf_date_text", F.col("date"))
+    before_dates = run_steps(raw, 5).withColumn("_tf_date_text", F.col("date"))
     standardized = date_typed(before_dates)
     dropped = standardized.where(cleaning.incomplete_condition(REPORT_COLUMNS, REQUIRED_TEXT_COLUMNS))
     reason = (
@@ -222,8 +221,27 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("_tf_date_text").isNotNull() & F.col("date").isNull(), F.lit("bad_date"))
         .otherwise(F.lit("missing_value"))
     )
-    quarantine = dropped.select(*REPORT_COLUMNS, reason.alias("reason"))
-    return write_snapshot(quarantine, fresh_path(spark, "layoffs_rejected"))
+    return dropped.select(*REPORT_COLUMNS, reason.alias("reason"))
+
+
+def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected reports with their reasons, written to a quarantine table and read back."""
+    return write_snapshot(rejected_reports(read_reports(spark, folder)), fresh_path(spark, "layoffs_rejected"))
+
+
+def rejected_rows_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected reports counted per reason and event year, to track the data quality of each delivery.
+
+    ``years`` is NULL where the date is missing or does not parse.  ``rows``
+    counts the rejected reports and ``total_laid_off`` sums the layoff counts
+    they carry (NULL when none of them has one), the people the clean table
+    does not see.  Grouping has a partial aggregate in every task, so the few
+    reason and year groups never gather their rows in one place.
+    """
+    rejected = rejected_reports(read_reports(spark, folder))
+    return rejected.groupBy("reason", year_of("date").alias("years")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_laid_off").cast("bigint").alias("total_laid_off")
+    )
 
 
 _DEDUP_SQL = (
@@ -331,3 +349,9 @@ WHERE company IS NULL OR company = '' OR location IS NULL OR location = ''
    OR stage IS NULL OR stage = '' OR country IS NULL OR country = ''
    OR funds_raised_millions IS NULL"""
 )
+REJECTED_ROWS_BY_REASON_SQL = (
+    "SELECT reason, CAST(year(date) AS INTEGER) AS years, COUNT(*) AS rows, "
+    "CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off FROM ("
+    + REJECTED_ROWS_SQL
+    + ") rejected GROUP BY 1, 2"
+)

@@ -233,6 +233,13 @@ SUMMARIES: dict[str, Summary] = {
         lambda totals: totals,
         "country string, total_laid_off bigint",
     ),
+    "company_totals": Summary(
+        ["company"],
+        {"total_laid_off": "bigint"},
+        lambda rows, keep: _total(rows, keep, F.col("company")),
+        lambda totals: totals,
+        "company string, total_laid_off bigint",
+    ),
     "industry_totals": Summary(
         ["industry"],
         {"total_laid_off": "bigint"},

@@ -52,6 +52,11 @@ def stream_country_totals(spark: SparkSession, folder: str) -> DataFrame:
     return run_cleaner(spark, folder, "feed_country_totals", ["country_totals"]).table("country_totals")
 
 
+def stream_company_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Layoffs per company over the cleaned feed, kept current: the streaming form of the company ranking."""
+    return run_cleaner(spark, folder, "feed_company_totals", ["company_totals"]).table("company_totals")
+
+
 def stream_industry_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Layoffs per industry over the cleaned feed, kept current."""
     return run_cleaner(spark, folder, "feed_industry_totals", ["industry_totals"]).table("industry_totals")
@@ -88,6 +93,10 @@ STREAM_COUNTRY_TOTALS_SQL = with_clean_steps(
     "SELECT country, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off FROM clean GROUP BY 1",
     source=_FEED_RECORDS_SQL,
 )
+STREAM_COMPANY_TOTALS_SQL = with_clean_steps(
+    "SELECT company, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off FROM clean GROUP BY 1",
+    source=_FEED_RECORDS_SQL,
+)
 STREAM_INDUSTRY_TOTALS_SQL = with_clean_steps(
     "SELECT industry, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off FROM clean GROUP BY 1",
     source=_FEED_RECORDS_SQL,
