@@ -319,8 +319,9 @@ class FeedCleaner(_Pipeline):
             _replace_partitions(final_rows, self.path("clean_fixed"), [EPOCH])
             waiting = fresh.where(F.col("industry").isNull())
             _replace_partitions(waiting, self.path("pending"), [BUCKET, EPOCH])
-            changed = self._update_donors(fresh, epoch_id)
-            refilled = sorted(set(changed) | set(_bounded_values(waiting, BUCKET)))
+            waits, offers = self._batch_buckets(fresh)
+            changed = self._update_donors(fresh, epoch_id, offers)
+            refilled = sorted(set(changed) | set(waits))
             self._refill(changed, refilled, epoch_id)
         finally:
             fresh.unpersist()
@@ -334,20 +335,36 @@ class FeedCleaner(_Pipeline):
         done = steps.incomplete_dropped(steps.date_typed(steps.country_trimmed(steps.industry_mapped(rows))))
         return done.select(*CLEAN_SCHEMA.fieldNames(), *[c for c in (BUCKET, EPOCH) if c in rows.columns])
 
-    def _update_donors(self, fresh: DataFrame, epoch_id: int) -> list[int]:
+    @staticmethod
+    def _batch_buckets(fresh: DataFrame) -> tuple[list[int], list[int]]:
+        """Buckets of the batch with rows waiting for an industry, and with rows offering one.
+
+        One small aggregate (at most one row per bucket reaches the driver).
+        """
+        offering = F.col("company").isNotNull() & F.col("industry").isNotNull()
+        found = (
+            fresh.groupBy(BUCKET)
+            .agg(F.max(F.col("industry").isNull()).alias("waits"), F.max(offering).alias("offers"))
+            .collect()
+        )
+        waits = sorted(r[BUCKET] for r in found if r["waits"])
+        offers = sorted(r[BUCKET] for r in found if r["offers"])
+        return waits, offers
+
+    def _update_donors(self, fresh: DataFrame, epoch_id: int, touched: list[int]) -> list[int]:
         """Merge the batch's industries into ``donors``; return buckets whose donor changed in this batch.
 
-        A donor row remembers the batch that set its value, so a replayed
-        batch finds the same changes again.
+        ``touched`` lists the buckets where the batch offers an industry.  A
+        donor row remembers the batch that set its value, so a replayed batch
+        finds the same changes again.
         """
+        if not touched:
+            return []
         offered = (
             fresh.where(F.col("company").isNotNull() & F.col("industry").isNotNull())
             .groupBy(BUCKET, "company")
             .agg(F.min("industry").alias("offer"))
         )
-        touched = _bounded_values(offered, BUCKET)
-        if not touched:
-            return []
         known = self.table("donors").where(F.col(BUCKET).isin(touched))
         merged = known.join(offered, [BUCKET, "company"], "full_outer")
         best = F.least(F.col("donor"), F.col("offer"))
