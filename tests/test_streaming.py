@@ -15,7 +15,14 @@ from tidyframe.schemas import FEED_SCHEMA, REPORT_COLUMNS
 from tidyframe.sources.extract import to_extract
 from tidyframe.streaming.feed import FeedCleaner, FeedIngest
 
-SUMMARIES = ["country_totals", "industry_totals", "monthly_running_total", "top_companies_per_year", "dashboard"]
+SUMMARIES = [
+    "country_totals",
+    "company_totals",
+    "industry_totals",
+    "monthly_running_total",
+    "top_companies_per_year",
+    "dashboard",
+]
 
 
 def _write_chunks(source_file: str, target_dir: str, chunks: int, only=None):
@@ -48,6 +55,8 @@ def test_many_batches_equal_the_batch_job(spark, feed_file, tmp_path):
     assert as_bag(pipeline.clean_table().collect()) == as_bag(want.collect())
     countries = agg.total_by(want, ["country"], "total_laid_off")
     assert as_bag(pipeline.table("country_totals").collect()) == as_bag(countries.collect())
+    companies = agg.total_by(want, ["company"], "total_laid_off")
+    assert as_bag(pipeline.table("company_totals").collect()) == as_bag(companies.collect())
     industries = agg.total_by(want, ["industry"], "total_laid_off")
     assert as_bag(pipeline.table("industry_totals").collect()) == as_bag(industries.collect())
     monthly = agg.total_by(want.withColumn("dates", F.date_format("date", "yyyy-MM")), ["dates"], "total_laid_off")
