@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import packing, token_files
+from tidyframe.llm import packing, quality, token_files, toxicity
+from tidyframe.llm.labelled import held_out
 from tidyframe.llm.tokens import vocabulary_path
 from tidyframe.sources.tables import read_table
 
@@ -40,3 +41,28 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     placed = packing.place_pieces(pieces)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from ``labels.toxic``.
+
+    Columns: doc_id, held_out, score, predicted (1 from a score of 0.5 on).
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
+    return _judged(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from ``labels.quality``.
+
+    Columns: doc_id, held_out, score, predicted (1 from a score of 0.3 on).
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    return _judged(quality.score_quality(docs, model), quality.PASSING_SCORE)
+
+
+def _judged(scored: DataFrame, passing: float) -> DataFrame:
+    predicted = (F.col("score") >= passing).cast("int")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))

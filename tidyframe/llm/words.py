@@ -108,6 +108,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     after[:-1] = space[1:]
     ends = np.flatnonzero(~space & (after | first[1:])) + 1
     bounds = np.searchsorted(starts, offsets)
+    return Words(hash_ranges(data, starts, ends, lower), starts, ends, bounds, data)
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of each range of bytes; starts and ends must ascend."""
     values = _BYTE_VALUES
     if lower:
         values = values.copy()
@@ -124,7 +129,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
             s, e = starts[at:end] - low, ends[at:end] - low
             hashes[at:end] = (sums[e] - sums[s]) * down[s]
             at = end
-    return Words(mix(hashes), starts, ends, bounds, data)
+    return mix(hashes)
 
 
 def runs_of_words(hashes: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
