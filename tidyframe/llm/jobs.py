@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import packing, quality, token_files, toxicity
+from tidyframe.llm import (
+    benchmark_leaks,
+    near_copies,
+    near_vectors,
+    packing,
+    quality,
+    repeats,
+    token_files,
+    toxicity,
+)
 from tidyframe.llm.labelled import held_out
 from tidyframe.llm.tokens import vocabulary_path
 from tidyframe.sources.tables import read_table
@@ -43,6 +52,40 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of each document, and how many documents it is linked with.
+
+    Columns: doc_id, class_id, n_links.
+    """
+    return near_copies.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 13 words and more that an earlier document holds, and digest what is left.
+
+    Columns: doc_id, n_words, n_removed, kept_sha256.
+    """
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leak_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat or paraphrase a benchmark item.
+
+    Columns: doc_id, item_id, share (of a piece's words found in order).
+    """
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return benchmark_leaks.find_leaks(docs, benchmark)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of each embedding at a cosine of 0.9.
+
+    Columns: vec_id, n_links, component_id, kept.
+    """
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each document is toxic, learned from ``labels.toxic``.
 

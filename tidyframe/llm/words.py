@@ -151,3 +151,26 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     last = np.repeat(words.bounds[1:], words.counts)[: len(found)]
     at = np.flatnonzero(np.arange(len(found)) + length <= last)
     return at, found[at]
+
+
+def join_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's words where ``kept`` is true, joined by one space."""
+    at = np.flatnonzero(kept)
+    counts = np.diff(np.searchsorted(at, words.bounds))
+    # A word brings the byte after it, a separator, unless it is the last one kept of its text.
+    ends = words.ends[at] + 1
+    ends[np.cumsum(counts)[counts > 0] - 1] -= 1
+    size = len(words.data)
+    change = np.zeros(size + 2, np.int8)
+    change[words.starts[at]] += 1
+    change[ends] -= 1
+    taken = np.cumsum(change[:size], dtype=np.int8).astype(bool)
+    separators = np.zeros(size + 1, bool)
+    separators[words.ends] = True
+    # Where a text ends in a word, the next text starts at that place; it holds no separator then.
+    separators[words.starts] = False
+    sizes = np.zeros(len(counts) + 1, np.int64)
+    lengths = np.concatenate([[0], np.cumsum(ends - words.starts[at])])
+    sizes[1:] = lengths[np.cumsum(counts)]
+    joined = np.where(separators[:size], np.uint8(32), words.data)[taken]
+    return pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(sizes), pa.py_buffer(joined)).cast(pa.string())
