@@ -7,14 +7,16 @@ table and returns a row for every document, page or vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.llm import (
     benchmark_leaks,
+    main_text,
     near_copies,
     near_vectors,
     packing,
+    personal_data,
     quality,
     repeats,
     token_files,
@@ -45,11 +47,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     """
-    docs = read_table(spark, folder, "documents")
-    pieces = packing.cut_documents(docs, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = packing.place_pieces(pieces)
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packed_sequences_of(read_table(spark, folder, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +58,31 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page.
+
+    Columns: page_id, url, text, n_chars (code points).
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    found = main_text.extract_main_text(pages)
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document, with a digest of what the fixed patterns found.
+
+    Columns: doc_id, n_email, n_ip, n_card, n_phone (matches of the patterns), base_sha256
+    (of those matches as ``kind:start:end``, joined by commas) and spans (all spans, joined
+    likewise).
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).drop("text")
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [F.size(_of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    digest = F.sha2(personal_data.list_spans(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.list_spans(F.col("spans")).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 13 words and more that an earlier document holds, and digest what is left.
 
@@ -93,7 +116,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
-    return _judged(toxicity.score_toxicity(docs, model), 0.5)
+    return _judged(toxicity.score_toxicity(docs, model), toxicity.TOXIC_SCORE)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +129,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _judged(quality.score_quality(docs, model), quality.PASSING_SCORE)
 
 
+def packed_sequences_of(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` into sequences of 2048 tokens, and list each piece with its place."""
+    pieces = packing.cut_documents(docs, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    placed = packing.place_pieces(pieces)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
 def _judged(scored: DataFrame, passing: float) -> DataFrame:
     predicted = (F.col("score") >= passing).cast("int")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))

@@ -50,6 +50,19 @@ def add_scores(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> Data
     return docs.mapInArrow(scored, schema)
 
 
+def drop_high_scores(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], limit: float) -> DataFrame:
+    """``docs`` without the rows whose whole text scores ``limit`` or more; all columns stay as they are."""
+    text = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text)
+            for a, b in slices(texts, _SLICE_BYTES):
+                yield batch.slice(a, b - a).filter(pa.array(score(texts.slice(a, b - a)) < limit))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: np.ndarray, steps: int = 50) -> np.ndarray:
     """Weights of a logistic regression, by Newton steps; ``penalty`` is the matrix of a quadratic penalty."""
     weights = np.zeros(rows.shape[1])

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidyframe.llm.labelled import TRAINING_ROWS, add_scores, fit_logistic, training_texts
+from tidyframe.llm.labelled import TRAINING_ROWS, add_scores, drop_high_scores, fit_logistic, training_texts
+from tidyframe.llm.shingles import without_marks
 from tidyframe.llm.words import hash_ranges, mix, split_words
 
 # Words that name groups of people; within a list each word can stand for any other.
@@ -30,17 +31,18 @@ IDENTITY_TERMS = (
 _PREFIXES = (4, 5)
 _SLOTS = 1 << 20
 MOST_FEATURES = 512
+TOXIC_SCORE = 0.5
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text number and slot of every distinct feature: whole words and their first four and five bytes."""
-    words = split_words(texts, lower=True)
+    words = split_words(without_marks(texts))
     sizes = words.ends - words.starts
     found, owner = [words.hashes], [words.text_of]
     for size in _PREFIXES:
         longer = sizes > size
         starts = words.starts[longer]
-        found.append(mix(hash_ranges(words.data, starts, starts + size, lower=True), size))
+        found.append(mix(hash_ranges(words.data, starts, starts + size), size))
         owner.append(owner[0][longer])
     slots = (np.concatenate(found) & np.uint64(_SLOTS - 1)).astype(np.int64)
     return np.concatenate(owner), slots
@@ -137,3 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every row and column stays; a NULL text scores like an empty one.
     """
     return add_scores(docs, model.score)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_SCORE) -> DataFrame:
+    """``docs`` without the documents whose score is ``limit`` or more."""
+    return drop_high_scores(docs, model.score, limit)

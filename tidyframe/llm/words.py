@@ -90,11 +90,8 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash every word of every text.
-
-    With ``lower`` the letters A to Z hash like a to z.
-    """
+def split_words(texts: pa.Array) -> Words:
+    """Find and hash every word of every text."""
     offsets, data = text_bytes(texts)
     size = len(data)
     # A position is a break if it holds white space; texts follow each other without one.
@@ -108,15 +105,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     after[:-1] = space[1:]
     ends = np.flatnonzero(~space & (after | first[1:])) + 1
     bounds = np.searchsorted(starts, offsets)
-    return Words(hash_ranges(data, starts, ends, lower), starts, ends, bounds, data)
+    return Words(hash_ranges(data, starts, ends), starts, ends, bounds, data)
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each range of bytes; starts and ends must ascend."""
-    values = _BYTE_VALUES
-    if lower:
-        values = values.copy()
-        values[65:91] = values[97:123]
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     with np.errstate(over="ignore"):
@@ -125,7 +118,7 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
             low, high = starts[at], ends[end - 1]
             up, down = _powers(max(int(high - low), _CHUNK_BYTES) + 1)
             sums = np.zeros(high - low + 1, np.uint64)
-            np.cumsum(values[data[low:high]] * up[: high - low], out=sums[1:])
+            np.cumsum(_BYTE_VALUES[data[low:high]] * up[: high - low], out=sums[1:])
             s, e = starts[at:end] - low, ends[at:end] - low
             hashes[at:end] = (sums[e] - sums[s]) * down[s]
             at = end
