@@ -33,11 +33,14 @@ _SKETCH_ERROR = 0.2
 _NODE_SETS = 256
 _LONGEST_PATH = 6
 # Sets that are compared exactly at once: those of one or two parts of a candidate group.
-_PART_SETS = 512
+_PART_SETS = 256
 
 
 def _describe(blocks: DataFrame) -> DataFrame:
-    """A row for each document: block, row, doc_id, name (of its shingle set), size, sketch."""
+    """A row for each document: block, row, doc_id, name (of its shingle set), size, sketch and print.
+
+    The sketch has the set's minimum hashes, and the print, for comparisons, a byte of each.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,17 +54,22 @@ def _describe(blocks: DataFrame) -> DataFrame:
                     "doc_id": ids,
                     "name": pa.array(set_names(shingles, bounds).view(np.int64)),
                     "size": pa.array(np.diff(bounds)),
-                    "sketch": pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(4 * _HASHES), len(ids), [None, pa.py_buffer(sketches)]
-                    ).cast(pa.binary()),
+                    "sketch": _packed(sketches),
+                    "print": _packed(sketches.astype(np.uint8)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return blocks.mapInArrow(describe, "block long, row long, doc_id long, name long, size long, sketch binary")
+    columns = "block long, row long, doc_id long, name long, size long, sketch binary, print binary"
+    return blocks.mapInArrow(describe, columns)
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    width = rows.dtype.itemsize * rows.shape[1]
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
 
 
-def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, _HASHES)
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, _HASHES)
 
 
 def _choose(sets: DataFrame, runs: int) -> DataFrame:
@@ -73,7 +81,7 @@ def _choose(sets: DataFrame, runs: int) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches, rows = _sketches(batch.column("sketch")), np.arange(batch.num_rows)
+            sketches, rows = _unpacked(batch.column("sketch"), np.uint32), np.arange(batch.num_rows)
             root = batch.column("node").null_count == batch.num_rows
             node = batch.column("node").fill_null(0).to_numpy().view(np.uint64)
             for turn in range(runs if root else 2):
@@ -86,15 +94,15 @@ def _choose(sets: DataFrame, runs: int) -> DataFrame:
     return sets.select("node", "name", "sketch").mapInArrow(choose, "node long, name long")
 
 
-def _compare_sketches(members: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join the sets of each node that may be similar; members: node, name, sketch."""
+def _compare_prints(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join the sets of each node that may be similar; members: node, name, print."""
     least = int(np.ceil((similarity - _SKETCH_ERROR) * _HASHES))
 
     def links(rows: pa.Table) -> pa.RecordBatch:
-        node, names, sketches = rows["node"].to_numpy(), rows["name"].to_numpy(), _sketches(rows["sketch"])
+        node, names, prints = rows["node"].to_numpy(), rows["name"].to_numpy(), _unpacked(rows["print"], np.uint8)
         pairs, at, apart = [np.zeros((2, 0), np.int64)], np.arange(len(node)), 1
         while len(at := at[at + apart < len(node)]) and len(at := at[node[at] == node[at + apart]]):
-            similar = at[(sketches[at] == sketches[at + apart]).sum(axis=1) >= least]
+            similar = at[(prints[at] == prints[at + apart]).sum(axis=1) >= least]
             pairs.append(np.stack([similar, similar + apart]))
             apart += 1
         label = local_components(len(node), *np.concatenate(pairs, axis=1))
@@ -126,7 +134,7 @@ def _candidate_links(sets: DataFrame, similarity: float, runs: int) -> DataFrame
     def written(df: DataFrame) -> DataFrame:
         return write_snapshot(df, fresh_path(spark, "path-nodes"))
 
-    found = []
+    found, prints = [], sets.select("name", "print")
     members = written(_choose(sets.withColumn("node", F.lit(None).cast("long")), runs))
     for step in range(_LONGEST_PATH):
         sizes = written(members.groupBy("node").count().where("count > 1"))
@@ -139,9 +147,12 @@ def _candidate_links(sets: DataFrame, similarity: float, runs: int) -> DataFrame
             # Sets that agree on a whole path go to the exact comparison without another look.
             first = written(large.groupBy("node").agg(F.min("name").alias("b")))
             same = large.join(first, "node").select(F.col("name").alias("a"), "b")
-            return _compare_sketches(reduce(DataFrame.union, found).join(sets, "name"), similarity).union(same)
+            return _compare_prints(reduce(DataFrame.union, found).join(prints, "name"), similarity).union(same)
+        if step == 0:
+            # Few sets go on from here, so later rounds do not read the others again.
+            sets = written(sets.join(large.select("name").distinct(), "name", "left_semi"))
         members = written(_choose(large.join(sets, "name"), runs))
-    return _compare_sketches(reduce(DataFrame.union, found).join(sets, "name"), similarity)
+    return _compare_prints(reduce(DataFrame.union, found).join(prints, "name"), similarity)
 
 
 def _exact_links(blocks: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
@@ -211,17 +222,17 @@ def similar_rows(blocks: DataFrame, similarity: float = SIMILARITY, runs: int =
     place = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "block", "row")
     full = rows.where("size > 0")
     sets = full.groupBy("name").agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"), F.first("print").alias("print")
     )
     sets = written(sets, "shingle-sets")
-    groups = components(_candidate_links(sets.select("name", "sketch"), similarity, runs))
+    groups = components(_candidate_links(sets.select("name", "sketch", "print"), similarity, runs))
     groups = written(groups.withColumnsRenamed({"node": "name", "component": "group"}), "candidate-groups")
     parts = F.ceil(F.count("*") / _PART_SETS).alias("parts")
     groups = groups.join(written(groups.groupBy("group").agg(parts), "group-parts"), "group")
     groups = groups.join(sets, "name").select("first.block", "first.row", "name", "copies", "group", "parts")
     links = written(_exact_links(blocks, groups, similarity), "exact-links")
     classes = components(links.select(F.col("name").alias("a"), F.col("other").alias("b")))
-    classes = sets.drop("sketch").join(classes, F.col("name") == F.col("node"), "left")
+    classes = sets.drop("sketch", "print").join(classes, F.col("name") == F.col("node"), "left")
     classes = written(classes.select("name", "first", "copies", F.coalesce("component", "name").alias("class")), "classes")
     heads = written(classes.groupBy("class").agg(F.min("first").alias("head")), "class-heads")
     others = links.groupBy("name").agg(F.sum("links").alias("links"))
@@ -230,7 +241,7 @@ def similar_rows(blocks: DataFrame, similarity: float = SIMILARITY, runs: int =
     classes = written(classes.select("name", "head", n_links.alias("n_links")), "set-classes")
     class_id = F.when(F.col("head.id") < NO_ID, F.col("head.id"))
     kept = (F.col("block") == F.col("head.block")) & (F.col("row") == F.col("head.row"))
-    found = full.drop("sketch").join(classes, "name")
+    found = full.drop("sketch", "print").join(classes, "name")
     found = found.select("block", "row", "doc_id", class_id.alias("class_id"), "n_links", kept.alias("kept"))
     alone = rows.where("size = 0").select(
         "block", "row", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long"), F.lit(True)
