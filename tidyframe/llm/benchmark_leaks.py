@@ -99,10 +99,32 @@ def _term_weights(blocks: DataFrame, terms: np.ndarray) -> np.ndarray:
     return np.log((docs + 1) / (number + 0.5)).clip(0.01)
 
 
+def _telling_values(pieces: Pieces, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """A value for each term (and 0 at the end), and the least sum of values in a passage that repeats a piece.
+
+    A term's value is its largest share in the squared weight of a piece.  If only the
+    rarest terms of each piece count, those that make up ``held`` of it, a leak still holds
+    ``WEIGHT_SHARE`` less what the others could give.  The best ``held`` is the one that
+    ordinary passages, judged by how many documents have each term, reach least.
+    """
+    squares, best, found = weights**2, -1.0, (np.zeros(0), 0.0)
+    owned = [np.unique(piece) for piece in pieces.words]
+    owned = [own[np.argsort(-weights[own], kind="stable")] for own in owned]
+    shares = [squares[own] / squares[own].sum() for own in owned]
+    for held in (0.6, 0.7, 0.8, 0.9, 1.0):
+        values = np.zeros(len(weights) + 1)
+        for own, share in zip(owned, shares):
+            rarest = np.cumsum(share) - share < held
+            np.maximum.at(values, own[rarest], share[rarest])
+        needed = WEIGHT_SHARE - (1 - held) - 1e-9
+        if (gain := needed / (values[:-1] @ np.exp(-weights) + 1e-9)) > best:
+            best, found = gain, (values, needed)
+    return found
+
+
 def _passages(blocks: DataFrame, pieces: Pieces, weights: np.ndarray) -> DataFrame:
-    """Passages with enough weight to hold a piece: block, row, doc_id and words (32-bit numbers of terms, or -1)."""
-    squares = np.append(weights**2, 0)
-    needed = WEIGHT_SHARE * min(squares[np.unique(piece)].sum() for piece in pieces.words)
+    """Passages with enough telling words to repeat a piece: block, row, doc_id and words (32-bit numbers of terms, or -1)."""
+    values, needed = _telling_values(pieces, weights)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +132,7 @@ def _passages(blocks: DataFrame, pieces: Pieces, weights: np.ndarray) -> DataFra
                 ids, texts = read_block(raw)
                 words = split_words(without_marks(texts))
                 terms = _term_numbers(words.hashes, pieces.terms)
-                sums = np.concatenate([[0], np.cumsum(squares[terms])])
+                sums = np.concatenate([[0], np.cumsum(values[terms])])
                 # Every run of PIECE_WORDS words lies within a passage of twice as many.
                 number_of = np.maximum(-(-words.counts // PIECE_WORDS) - 1, 1)
                 row = np.repeat(np.arange(len(ids)), number_of)

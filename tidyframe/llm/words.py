@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 15
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
