@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidyframe.llm.labelled import TRAINING_ROWS, add_scores, drop_high_scores, fit_logistic, training_texts
 from tidyframe.llm.shingles import without_marks
@@ -48,6 +50,12 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owner), slots
 
 
+def _distinct_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and slot of every feature, each once for a text, in text order."""
+    owner, slots = text_features(texts)
+    return np.divmod(np.unique(owner * _SLOTS + slots), _SLOTS)
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the chosen feature slots, the first one for the intercept."""
@@ -78,58 +86,69 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most ``rows`` labelled texts that are not held out.
 
-    Tasks turn texts into feature slots; the driver receives only those of the bounded
-    sample.  Without labelled rows, or with one class only, every text gets the share of
-    toxic rows (a half if there are none).
+    Tasks count how many toxic and other texts have each feature; of the few features that
+    matter, the driver then receives those of each text in the bounded sample.  Without
+    labelled rows, or with one class only, every text gets the share of toxic rows (a half
+    if there are none).
     """
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, toxic = np.zeros((2, _SLOTS + 1), np.int64)
         for batch in batches:
-            owner, slots = text_features(batch.column(0))
-            pairs = np.unique(owner * _SLOTS + slots)
-            bounds = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * _SLOTS)
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((pairs % _SLOTS).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["slots", "label"])
-
-    sample = training_texts(docs, labels, label, rows).mapInArrow(sampled, "slots array<int>, label int").toArrow()
-    truth = sample["label"].to_numpy().astype(float)
-    lists = sample["slots"].combine_chunks() if len(truth) else pa.array([], pa.list_(pa.int32()))
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    owner = np.repeat(np.arange(len(truth)), lists.value_lengths().to_numpy(zero_copy_only=False) if len(truth) else 0)
-    slots = lists.flatten().to_numpy()
-    positives = truth.sum()
-    base = np.array([np.log((positives + 0.5) / (len(truth) - positives + 0.5))])
-    if positives in (0, len(truth)):
+            owner, slots = _distinct_features(batch.column(0))
+            bad = batch.column(1).to_numpy() == 1
+            held += np.append(np.bincount(slots, minlength=_SLOTS), len(bad))
+            toxic += np.append(np.bincount(slots[bad[owner]], minlength=_SLOTS), bad.sum())
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (some, held[some], toxic[some])], ["slot", "held", "toxic"])
+
+    sample = training_texts(docs, labels, label, rows)
+    counts = sample.mapInArrow(counted, "slot long, held long, toxic long").groupBy("slot")
+    counts = counts.agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic")).toArrow()
+    with_any, with_toxic = np.zeros((2, _SLOTS + 1))
+    with_any[counts["slot"]], with_toxic[counts["slot"]] = counts["held"], counts["toxic"]
+    texts, positives = with_any[-1], with_toxic[-1]
+    base = np.array([np.log((positives + 0.5) / (texts - positives + 0.5))])
+    if positives in (0, texts):
         return ToxicityModel(np.zeros(0, np.int64), base)
 
     # Keep the features whose share of toxic texts differs most surely from that of the others.
-    with_toxic = np.bincount(slots[truth[owner] == 1], minlength=_SLOTS)
-    with_any = np.bincount(slots, minlength=_SLOTS)
-    share = positives / len(truth)
+    share = positives / texts
     surprise = (with_toxic - share * with_any) / np.sqrt(share * (1 - share) * np.maximum(with_any, 1) + 0.25)
+    surprise[(with_any < 2) | (np.arange(_SLOTS + 1) == _SLOTS)] = 0
     groups = [[np.unique(text_features(pa.array([term]))[1]) for term in group] for group in terms]
-    surprise[with_any < 2] = 0
     named = np.unique(np.concatenate([np.zeros(0, np.int64), *(s for group in groups for s in group)]))
     best = np.argsort(-np.abs(surprise), kind="stable")[:MOST_FEATURES]
     chosen = np.union1d(best[np.abs(surprise[best]) > 3], named[with_any[named] > 0])
-
-    place = np.zeros(_SLOTS, np.int64)
+    place = np.zeros(_SLOTS, np.int32)
     place[chosen] = np.arange(1, len(chosen) + 1)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, slots = _distinct_features(batch.column(0))
+            hit = place[slots] > 0
+            bounds = np.searchsorted(owner[hit], np.arange(batch.num_rows + 1))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(place[slots[hit]]))
+            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["columns", "label"])
+
+    found = sample.mapInArrow(listed, "columns array<int>, label int").toArrow()
+    truth = found["label"].to_numpy().astype(float)
     matrix = np.zeros((len(truth), len(chosen) + 1), np.float32)
-    matrix[owner, place[slots]] = 1
+    sizes = pc.list_value_length(found["columns"]).to_numpy()
+    matrix[np.repeat(np.arange(len(truth)), sizes), pc.list_flatten(found["columns"]).to_numpy()] = 1
     matrix[:, 0] = 1
     penalty = np.eye(len(chosen) + 1) * 0.1
     penalty[0, 0] = 1e-6
     for group in groups:
         for k, own in enumerate(group):
             # Texts that hold every feature of the term name the group.
-            texts = np.bincount(owner[np.isin(slots, own)], minlength=len(truth)) == len(own)
-            for other in group[:k] + group[k + 1 :] if texts.any() else ():
+            naming = int(matrix[:, place[own]].all(axis=1).sum()) if place[own].all() else 0
+            for other in group[:k] + group[k + 1 :] if naming else ():
                 change = np.zeros(len(chosen) + 1)
                 change[place[own]] += 1
                 change[place[other]] -= 1
                 change[0] = 0
-                penalty += swap_penalty * texts.sum() / (len(group) - 1) * np.outer(change, change)
+                penalty += swap_penalty * naming / (len(group) - 1) * np.outer(change, change)
     return ToxicityModel(chosen, fit_logistic(matrix, truth, penalty))
 
 
