@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidyframe.llm.words import slices
+from tidyframe.llm.words import small_batches
 
 # Labelled rows that a classifier is fitted on at most.
 TRAINING_ROWS = 20_000
-_SLICE_BYTES = 32 << 20
 
 
 def held_out(doc_id: Column) -> Column:
@@ -41,10 +40,8 @@ def add_scores(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> Data
     text = docs.columns.index("text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text)
-            parts = [score(texts.slice(a, b - a)) for a, b in slices(texts, _SLICE_BYTES)]
-            found = pa.array(np.concatenate([np.zeros(0), *parts]))
+        for batch in small_batches(batches, text):
+            found = pa.array(score(batch.column(text)))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "score"])
 
     return docs.mapInArrow(scored, schema)
@@ -55,10 +52,8 @@ def drop_high_scores(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], l
     text = docs.columns.index("text")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text)
-            for a, b in slices(texts, _SLICE_BYTES):
-                yield batch.slice(a, b - a).filter(pa.array(score(texts.slice(a, b - a)) < limit))
+        for batch in small_batches(batches, text):
+            yield batch.filter(pa.array(score(batch.column(text)) < limit))
 
     return docs.mapInArrow(kept, docs.schema)
 

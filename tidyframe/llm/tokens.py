@@ -20,7 +20,7 @@ from tidyframe.llm.words import slices
 _WHITE = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
 # A space with white space before it, and white space or the end after it.
 _JOINED_SPACES = f"{_WHITE} (?:{_WHITE}|$)"
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 # Pieces without inner white space are encoded many at a time, each followed by a mark with an id of its own.
 _PLAIN_PIECE = r"^ ?[^\x{1}\t-\r\x{1c}-\x{20}\x{85}\p{Z}]+$"
 _MARKS = ("\n", " \x01 ")
@@ -31,7 +31,7 @@ _LOADED: dict[str, WordEncoder] = {}
 class WordEncoder:
     """Encodes columns of texts; keeps the ids of up to ``cache_words`` words between calls."""
 
-    def __init__(self, path: str, cache_words: int = 2_000_000):
+    def __init__(self, path: str, cache_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)

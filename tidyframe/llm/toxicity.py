@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidyframe.llm.labelled import TRAINING_ROWS, add_scores, drop_high_scores, fit_logistic, training_texts
 from tidyframe.llm.shingles import without_marks
-from tidyframe.llm.words import hash_ranges, mix, split_words
+from tidyframe.llm.words import hash_ranges, mix, small_batches, split_words
 
 # Words that name groups of people; within a list each word can stand for any other.
 IDENTITY_TERMS = (
@@ -94,7 +94,7 @@ def fit_toxicity(
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, toxic = np.zeros((2, _SLOTS + 1), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             owner, slots = _distinct_features(batch.column(0))
             bad = batch.column(1).to_numpy() == 1
             held += np.append(np.bincount(slots, minlength=_SLOTS), len(bad))
@@ -124,7 +124,7 @@ def fit_toxicity(
     place[chosen] = np.arange(1, len(chosen) + 1)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             owner, slots = _distinct_features(batch.column(0))
             hit = place[slots] > 0
             bounds = np.searchsorted(owner[hit], np.arange(batch.num_rows + 1))

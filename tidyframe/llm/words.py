@@ -90,6 +90,13 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
         at = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``most_bytes`` of text each; a longer text stands alone."""
+    for batch in batches:
+        for start, end in slices(batch.column(column), most_bytes):
+            yield batch.slice(start, end - start)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Find and hash every word of every text."""
     offsets, data = text_bytes(texts)
