@@ -28,7 +28,7 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9])++")
+_NUMBER = re.compile(r"[0-9](?:(?:[ .-]|\)[ -]?| \()?[0-9])++")
 _NAME = re.compile(r"[A-Za-z0-9._%+-]++")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 _SHARED_DIGITS = 7
