@@ -2,24 +2,24 @@
 
 Copies are rows equal on the chosen key columns, where NULL equals NULL and
 '' differs from NULL.  Numbering copies is written so that a single value with
-a huge number of copies never lands in one task: copies are first counted per
-input partition (a map-side aggregate), the counts get consecutive number
-ranges per value, and the ranges are spread over all tasks before they are
-expanded back into rows.
+a huge number of copies never lands in one task: copies are only counted, with a
+partial count in every task, and counts are expanded back into rows.  The numbers
+of a very frequent value are spread over all tasks in ranges first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyframe.schemas import ROW_NUMBER_COLUMN
 
-_PART = "_tf_part"
 _COUNT = "_tf_count"
-_END = "_tf_end"
+_START = "_tf_start"
+# Copies of one value that a task lists at once.
+_RANGE = 1_000
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -48,27 +48,15 @@ def number_copies(
     column except the number is a key, the result is fully determined as a bag.
     """
     keys = list(keys)
-    counts = (
-        df.select(*keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .groupBy(*keys, _PART)
-        .agg(F.count(F.lit(1)).alias(_COUNT))
-    )
-    # Running count over the input partitions that hold copies of one value;
-    # a value has at most one row per input partition here.
-    ranges = counts.withColumn(
-        _END,
-        F.sum(_COUNT).over(
-            Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    low = F.greatest(F.col(_END) - F.col(_COUNT) + 1, F.lit(first))
-    return (
-        ranges.where(F.col(_END) >= first)
-        .repartition(_shuffle_partitions(df), *keys, _PART)
-        .select(*keys, F.explode(F.sequence(low, F.col(_END))).alias(name))
-        .withColumn(name, F.col(name).cast("int"))
-    )
+    counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT)).where(F.col(_COUNT) >= first)
+    number = F.explode(F.sequence(F.lit(first).cast("bigint"), F.col(_COUNT)))
+    few = counts.where(F.col(_COUNT) <= _RANGE).select(*keys, number.alias(name))
+    starts = F.sequence(F.lit(first).cast("bigint"), F.col(_COUNT), F.lit(_RANGE).cast("bigint"))
+    ranges = counts.where(F.col(_COUNT) > _RANGE).select(*keys, _COUNT, F.explode(starts).alias(_START))
+    end = F.least(F.col(_START) + _RANGE - 1, F.col(_COUNT))
+    many = ranges.repartition(_shuffle_partitions(df), *keys, _START)
+    many = many.select(*keys, F.explode(F.sequence(F.col(_START), end)).alias(name))
+    return few.union(many).withColumn(name, F.col(name).cast("int"))
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,26 +10,45 @@ merged under one name.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.sources.tables import read_reports
 
-# Accented Latin letters and the plain letters they fold to, position by position.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿ"
-PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOOooooooUUUUuuuuYyy"
+# Latin letters that Unicode does not take apart into a plain letter and an accent.
+_WHOLE_LETTERS = {"Ł": "L", "ł": "l", "Đ": "D", "đ": "d", "Ø": "O", "ø": "o", "ı": "i"}
+
+
+def _plain_letters() -> dict[str, str]:
+    """Accented Latin letters with the plain letters that they fold to."""
+    found = dict(_WHOLE_LETTERS)
+    for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)):
+        plain = unicodedata.normalize("NFD", chr(code))
+        if len(plain) > 1 and plain[0].isascii():
+            found[chr(code)] = plain[0]
+    return found
+
+
+PLAIN_LETTERS = _plain_letters()
 # Legal forms dropped from the end of a folded name.
 LEGAL_FORMS = ["inc", "incorporated", "ltd", "limited", "llc", "corp", "corporation", "co", "gmbh", "plc", "ag", "sa"]
 
 
 def company_key(c) -> Column:
-    """Folded form of a company name; names with equal keys are variants."""
+    """Folded form of a company name; names with equal keys are variants.
+
+    Letters and digits of every script count.  A name without any is its own key.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    folded = F.lower(F.translate(c, ACCENTED, PLAIN))
-    words = F.regexp_replace(folded, r"[^a-z0-9]+", " ")
+    whole = F.regexp_replace(c, r"[\x{300}-\x{36f}]+", "")
+    folded = F.lower(F.translate(whole, "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values())))
+    words = F.regexp_replace(folded, r"[^\p{L}\p{M}\p{N}]+", " ")
     legal = "|".join(LEGAL_FORMS)
     without_form = F.regexp_replace(F.trim(words), rf"(\s+({legal}))+$", "")
-    return F.regexp_replace(without_form, r"\s+", "")
+    key = F.regexp_replace(without_form, r"\s+", "")
+    return F.when(key == "", c).otherwise(key)
 
 
 def resolve_aliases(df: DataFrame, col: str = "company") -> DataFrame:

@@ -30,12 +30,15 @@ def approx_distinct_companies_by_country(spark: SparkSession, folder: str) -> Da
 
 
 def approx_distinct_locations_per_company(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of distinct office locations ('' included) per company in the raw reports."""
+    """Number of distinct office locations ('' included) per company in the raw reports.
+
+    Most companies have few locations, so an exact count is cheaper than a sketch for each.
+    """
     return (
         read_reports(spark, folder)
         .where(F.col("company").isNotNull())
         .groupBy("company")
-        .agg(F.approx_count_distinct("location", DISTINCT_RSD).cast("bigint").alias("locations"))
+        .agg(F.countDistinct("location").cast("bigint").alias("locations"))
     )
 
 

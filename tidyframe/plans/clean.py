@@ -12,8 +12,8 @@ Steps, in this order (the order changes the result):
 7. ``incomplete_dropped``: rows with a NULL anywhere, or '' in a text column, go.
 
 Nothing trims, folds case or deduplicates a second time, so rows that become
-equal after standardising all stay.  The clean table is written once per
-input folder and session and read back by every analysis job.
+equal after standardising all stay.  The clean table is written once for each
+state of the raw reports and read back by every analysis job.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyframe.operators import cleaning, dedup
 from tidyframe.schemas import CLEAN_SCHEMA, REPORT_COLUMNS, REQUIRED_TEXT_COLUMNS
 from tidyframe.sources.tables import balanced_rows_per_file, read_reports, table_path, write_snapshot
-from tidyframe.workspace import fresh_path, stable_path
+from tidyframe.workspace import discard, fresh_path
 
 # Industry spellings the cleaning job folds into one label (variant -> label).
 CRYPTO_SPELLINGS = {"Crypto Currency": "Crypto", "CryptoCurrency": "Crypto"}
@@ -91,35 +92,47 @@ def clean(raw: DataFrame) -> DataFrame:
     return run_steps(raw, 7).select(*CLEAN_SCHEMA.fieldNames())
 
 
-_CLEAN_TABLES: dict[tuple[str, str], str] = {}
+# For each session and input table: the state of its files, and the clean tables written, the newest last.
+_CLEAN_TABLES: dict[tuple[str, str], tuple[str, list[str]]] = {}
 
 
-def _source_key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, table_path(folder, "layoff_reports")
+def _source_state(spark: SparkSession, folder: str) -> tuple[tuple[str, str], str]:
+    """Key of the raw table in this session, and a digest of its files' names, sizes and times."""
+    source = table_path(folder, "layoff_reports")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    found = files.agg(F.count("*"), F.sum(mark)).first()
+    return (spark.sparkContext.applicationId, source), f"{found[0]} {found[1]}"
 
 
 def clean_layoffs(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw reports of ``folder`` into the clean table and read it back.
+    """Clean the raw reports of ``folder`` into a new clean table and read it back.
 
-    Raw is first snapshotted into a staging table (raw itself is never
-    touched), the seven steps run over the snapshot, and the clean table is
-    written once.  A rerun replaces the table with the same rows.
+    Raw is first copied into a staging table (raw itself is never touched), the seven
+    steps run over the copy, and the copy goes.  Each run writes its own table; the one
+    before stays readable, and older ones go.
     """
-    source = table_path(folder, "layoff_reports")
+    key, state = _source_state(spark, folder)
     raw = read_reports(spark, folder)
-    staging = write_snapshot(raw, fresh_path(spark, "layoffs_staging"), rows_per_file=balanced_rows_per_file(raw))
-    target = stable_path(spark, "layoffs_clean", spark.sparkContext.applicationId, source)
-    result = write_snapshot(clean(staging), target, mode="overwrite")
-    _CLEAN_TABLES[_source_key(spark, folder)] = target
+    staging = fresh_path(spark, "layoffs_staging")
+    copy = write_snapshot(raw, staging, rows_per_file=balanced_rows_per_file(raw))
+    target = fresh_path(spark, "layoffs_clean")
+    result = write_snapshot(clean(copy), target)
+    discard(spark, staging)
+    versions = [*_CLEAN_TABLES.get(key, ("", []))[1], target]
+    for old in versions[:-2]:
+        discard(spark, old)
+    _CLEAN_TABLES[key] = state, versions[-2:]
     return result
 
 
 def clean_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table for ``folder``: written by ``clean_layoffs`` once per session, then reused."""
-    target = _CLEAN_TABLES.get(_source_key(spark, folder))
-    if target is None:
+    """The clean table for ``folder``, written anew whenever the files of the raw reports have changed."""
+    key, state = _source_state(spark, folder)
+    known, versions = _CLEAN_TABLES.get(key, ("", []))
+    if known != state:
         return clean_layoffs(spark, folder)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(target)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(versions[-1])
 
 
 def standardized_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,8 @@ FUNDING_STAGES = [
 ]
 # Decimal type that sums fractions exactly, so the order of rows cannot change a total.
 EXACT_FRACTION = "decimal(38,18)"
+# Fractions beyond this size count as this size, so that a mistyped one cannot exceed the decimal type.
+LARGEST_FRACTION = 1e12
 # Decimal places kept for summed fractions.
 FRACTION_PLACES = 6
 
@@ -64,10 +66,15 @@ def summarize(
     return agg.total_by(df, dims, measure, alias)
 
 
+def exact_fraction(c: Column) -> Column:
+    """A fraction as an exact decimal, held within ``LARGEST_FRACTION``."""
+    return F.least(F.greatest(c, F.lit(-LARGEST_FRACTION)), F.lit(LARGEST_FRACTION)).cast(EXACT_FRACTION)
+
+
 def exact_fraction_sum(c) -> Column:
     """Sum of fractions that does not depend on row order: exact decimal sum, rounded."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(F.sum(c.cast(EXACT_FRACTION)), FRACTION_PLACES).cast("double")
+    return F.round(F.sum(exact_fraction(c)), FRACTION_PLACES).cast("double")
 
 
 def country_drilldown(df: DataFrame, country: str = DRILLDOWN_COUNTRY) -> DataFrame:
@@ -168,7 +175,7 @@ def panel_rows(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             dim1.cast("string").alias("dim1"),
             (dim2 if dim2 is not None else F.lit(None)).cast("string").alias("dim2"),
             (amount if amount is not None else F.lit(None)).cast("bigint").alias("amount"),
-            (share if share is not None else F.lit(None)).cast(EXACT_FRACTION).alias("share"),
+            (exact_fraction(share) if share is not None else F.lit(None).cast(EXACT_FRACTION)).alias("share"),
         )
         return F.when(cond, value) if cond is not None else value
 

@@ -8,9 +8,9 @@ marker so that '' and NULL stay different.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,7 +52,9 @@ def to_extract(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def write_extract(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV files; fails if ``path`` exists."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    # A text that looks like the NULL marker gets one more backslash.
+    escaped = _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    escaped.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SCHEMA) -> DataFrame:
@@ -61,7 +63,7 @@ def read_extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SC
     A malformed file stops the load (``FAILFAST``) instead of yielding partial
     rows.
     """
-    return (
+    loaded = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("mode", "FAILFAST")
@@ -69,3 +71,9 @@ def read_extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SC
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return _texts(loaded, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to every text column."""
+    return df.select(*(change(F.col(c)).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes))

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _SUBFOLDER = "tidyframe"
+# Folders named by this process; only these may be discarded.
+_OWN_PATHS: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +45,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A folder path that no earlier run has used, for a table called ``name``."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:16]}"
+    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:16]}"
+    _OWN_PATHS.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that nothing reads any more; ``path`` must come from ``fresh_path`` in this process."""
+    if path not in _OWN_PATHS:
+        raise ValueError("only folders named by fresh_path in this process can be discarded")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _OWN_PATHS.remove(path)
 
 
 def stable_path(spark: SparkSession, name: str, *parts: str) -> str:
