@@ -21,6 +21,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,6 @@ from tidyframe.workspace import shared_root
 
 # Stand-in for a NULL feature value, so missing is a category of its own.
 MISSING = "\u0000"
-# Largest table of counts or classes shipped whole to every task.
-MAX_BROADCAST_ROWS = 1_000_000
 # Decimal places kept in scores, so summation order cannot break a tie.
 SCORE_PLACES = 9
 
@@ -62,11 +62,6 @@ def _feature_pairs(features: Sequence[str], prefix: str = "") -> Column:
     )
 
 
-def _bounded(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is at most ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def fit(rows: DataFrame, label: str, features: Sequence[str]) -> NaiveBayesModel:
     """Learn counts from the rows whose ``label`` is not NULL."""
     features = list(features)
@@ -105,21 +100,19 @@ def fit(rows: DataFrame, label: str, features: Sequence[str]) -> NaiveBayesModel
 def predict(model: NaiveBayesModel, rows: DataFrame, output: str = "prediction") -> DataFrame:
     """Add ``output``, the most likely label of each row; every input row is kept.
 
-    Equal rows are scored once and expanded again afterwards.  Without any
-    labelled training row the prediction is NULL.
+    Each distinct combination of feature values is scored once and joined back to its
+    rows.  Without any labelled training row the prediction is NULL.
     """
-    cols = rows.columns
-    keyed = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_tf_copies"))
-    keyed = keyed.select(F.struct(*cols).alias("_tf_row"), "_tf_copies")
-    pairs = keyed.select(
-        "_tf_row", "_tf_copies", F.explode(_feature_pairs(model.features, "_tf_row.")).alias("p")
-    ).select("_tf_row", "_tf_copies", "p.feature", "p.value")
-    seen = pairs.join(_bounded(model.counts), ["feature", "value"], "left")
-    per_class = seen.groupBy("_tf_row", "_tf_copies", "label").agg(F.sum(F.log(F.col("n") + 1)).alias("m"))
-    scored = per_class.join(_bounded(model.classes), "label", "left").withColumn(
+    features = list(model.features)
+    distinct = rows.select(F.struct(*features).alias("_tf_row")).distinct()
+    pairs = distinct.select("_tf_row", F.explode(_feature_pairs(features, "_tf_row.")).alias("p"))
+    pairs = pairs.select("_tf_row", "p.feature", "p.value")
+    seen = pairs.join(model.counts, ["feature", "value"], "left")
+    per_class = seen.groupBy("_tf_row", "label").agg(F.sum(F.log(F.col("n") + 1)).alias("m"))
+    scored = per_class.join(model.classes, "label", "left").withColumn(
         "score", F.round(F.col("base") + F.col("m"), SCORE_PLACES)
     )
-    best = scored.groupBy("_tf_row", "_tf_copies").agg(
+    best = scored.groupBy("_tf_row").agg(
         F.max(F.when(F.col("label").isNotNull(), F.struct("score", "label"))).alias("best")
     )
     if model.fallback is not None:
@@ -127,11 +120,9 @@ def predict(model: NaiveBayesModel, rows: DataFrame, output: str = "prediction")
         choice = F.greatest(F.col("best"), fallback)
     else:
         choice = F.col("best")
-    expanded = best.select(
-        F.explode(F.array_repeat(F.col("_tf_row"), F.col("_tf_copies").cast("int"))).alias("_tf_row"),
-        choice["label"].alias(output),
-    )
-    return expanded.select(*[F.col(f"_tf_row.{c}").alias(c) for c in cols], output)
+    answers = best.select(*[F.col(f"_tf_row.{f}").alias(f"_tf_{f}") for f in features], choice["label"].alias("_tf_label"))
+    same = reduce(and_, [F.col(f).eqNullSafe(F.col(f"_tf_{f}")) for f in features])
+    return rows.join(answers, same, "left").select(*rows.columns, F.col("_tf_label").alias(output))
 
 
 def holdout_accuracy(
@@ -139,7 +130,7 @@ def holdout_accuracy(
 ) -> DataFrame:
     """Fit on a hash-chosen share of the labelled rows and score the rest.
 
-    Returns one row: test_rows, correct, accuracy and baseline, the accuracy
+    The hash covers all columns, so pass whole reports.  Returns one row: test_rows, correct, accuracy and baseline, the accuracy
     of always answering the most frequent training label.
     """
     labelled = rows.where(F.col(label).isNotNull())
@@ -152,10 +143,17 @@ def holdout_accuracy(
         train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).agg(F.max(F.struct("n", label)).alias("m")).first()
     )
     top = majority["m"][label] if majority and majority["m"] is not None else None
-    scored = predict(model, test.withColumnRenamed(label, "_tf_truth"), "_tf_guess")
+    cases = test.groupBy(F.col(label).alias("_tf_truth"), *features).agg(F.count(F.lit(1)).alias("_tf_rows"))
+    scored = predict(model, cases, "_tf_guess")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_tf_rows"))), F.lit(0))
+
+    total = F.coalesce(F.sum("_tf_rows"), F.lit(0))
+    correct = rows_where(F.col("_tf_guess") == F.col("_tf_truth"))
     return scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sum((F.col("_tf_guess") == F.col("_tf_truth")).cast("bigint")).alias("correct"),
-        F.avg((F.col("_tf_guess") == F.col("_tf_truth")).cast("double")).alias("accuracy"),
-        F.avg((F.col("_tf_truth") == F.lit(top)).cast("double")).alias("baseline"),
+        total.alias("test_rows"),
+        correct.alias("correct"),
+        F.try_divide(correct, total).alias("accuracy"),
+        F.try_divide(rows_where(F.col("_tf_truth") == F.lit(top)), total).alias("baseline"),
     )
