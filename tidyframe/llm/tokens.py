@@ -9,7 +9,6 @@ such a space go through the tokenizer whole.
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ _SLICE_BYTES = 4 << 20
 _PLAIN_PIECE = r"^ ?[^\x{1}\t-\r\x{1c}-\x{20}\x{85}\p{Z}]+$"
 _MARKS = ("\n", " \x01 ")
 _PIECES_AT_ONCE = 256
+_TEXTS_AT_ONCE = 64
 _LOADED: dict[str, WordEncoder] = {}
 
 
@@ -64,9 +64,12 @@ class WordEncoder:
         return sizes, ids
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        found = [np.zeros(0, np.uint32)]
+        # The tokenizer's own results take many times the room of the ids.
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            encoded = self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_AT_ONCE], add_special_tokens=False)
+            found += [np.array(e.ids, np.uint32) for e in encoded]
+        return np.fromiter(map(len, found[1:]), np.int64, len(texts)), np.concatenate(found)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets of each text in them; NULL counts as empty."""
