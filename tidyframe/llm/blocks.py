@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidyframe.llm.words import slices
+from tidyframe.llm.words import bound_batches, slices
 from tidyframe.workspace import fresh_path
 
 BLOCK_BYTES = 4 << 20
@@ -33,6 +33,7 @@ Names = tuple[np.ndarray, np.ndarray]
 
 def write_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write all rows and columns of ``docs`` as blocks: block, n_bytes (of ``text``), docs (compressed Arrow data)."""
+    bound_batches(docs.sparkSession)
     columns = "block long, n_bytes long, docs binary"
     path = fresh_path(docs.sparkSession, "document-blocks")
     text = docs.columns.index("text")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidyframe.llm.words import small_batches
+from tidyframe.llm.words import bound_batches, small_batches
 
 # Labelled rows that a classifier is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -27,6 +27,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int = T
     The rows are those with the smallest hashes of their ids, so the sample is random
     and repeatable.  Only this bounded list of labels is broadcast; texts are not shuffled.
     """
+    bound_batches(docs.sparkSession)
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)

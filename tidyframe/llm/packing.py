@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from tidyframe.llm.tokens import append_end, encoder
+from tidyframe.llm.words import bound_batches
 from tidyframe.workspace import fresh_path
 
 SEQUENCE_TOKENS = 2048
@@ -178,6 +179,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, size: int = SEQ
     written part.  A NULL text counts as empty: one piece with only ``end_id``.  Rows
     with equal or NULL ids are all kept; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     path = fresh_path(docs.sparkSession, "token-pieces")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

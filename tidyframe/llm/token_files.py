@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyframe.llm.tokens import append_end, encoder
+from tidyframe.llm.words import bound_batches
 from tidyframe.workspace import fresh_path
 
 BLOCK_TOKENS = 1 << 22
@@ -91,6 +92,7 @@ def write_token_files(
     blocks.  Returns the path, a fresh folder unless one is given.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     path = path or fresh_path(spark, "token-files")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

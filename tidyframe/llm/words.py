@@ -14,8 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 1 << 15
+_DEFAULT_BATCH = "67108864b"
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -90,6 +92,18 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
         at = end
 
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python 8 MB at a time, unless the session sets another size.
+
+    Texts differ so much in length that batches with a fixed number of rows can fill an executor.
+    """
+    if spark.conf.get(_BATCH_SETTING) == _DEFAULT_BATCH:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``most_bytes`` of text each; a longer text stands alone."""
     for batch in batches:
