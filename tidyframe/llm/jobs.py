@@ -12,24 +12,32 @@ from pyspark.sql import functions as F
 
 from tidyframe.llm import (
     benchmark_leaks,
+    filter_audit,
     main_text,
+    manifest,
     near_copies,
     near_vectors,
     packing,
     personal_data,
     quality,
     repeats,
+    token_counts,
     token_files,
     toxicity,
 )
 from tidyframe.llm.labelled import held_out
 from tidyframe.llm.tokens import vocabulary_path
-from tidyframe.sources.tables import read_table
+from tidyframe.sources.tables import read_table, write_snapshot
+from tidyframe.workspace import fresh_path
 
 TEXT_VOCABULARY = "byte_bpe_50k.json"
 TEXT_END_ID = 2
 PACKING_VOCABULARY = "word_bpe_49k.json"
 PACKING_END_ID = 0
+# What a document's leaf in the manifest stands for, in this order.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+# Texts of more tokens do not fit into one training sequence.
+SEQUENCE_TOKENS = 2048
 
 
 def binary_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +137,47 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _judged(quality.score_quality(docs, model), quality.PASSING_SCORE)
 
 
+def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds one training sequence.
+
+    Columns: doc_id, n_bytes, n_tokens, over_limit.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, vocabulary_path(PACKING_VOCABULARY))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash all documents to one root, prove each, and check the proofs against a table with tampered rows.
+
+    Every seventh document or so (by a hash of its id) is checked with a character count that is
+    one too high; its proof must fail.  Columns: doc_id, leaf, subroot, root, proof_sha256,
+    folded_root (from the row as checked), verified.
+    """
+    docs = read_table(spark, folder, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf = manifest.leaf_digest([F.col(c) for c in MANIFEST_COLUMNS])
+    claimed = manifest.leaf_digest([n_chars if c == "n_chars" else F.col(c) for c in MANIFEST_COLUMNS])
+    claimed = F.when(tampered, claimed).otherwise(leaf)
+    leaves = docs.select(F.col("lang").alias("part"), "doc_id", leaf.alias("leaf"), claimed.alias("claimed"))
+    # Written first, so that ordering the leaves does not read the texts again.
+    leaves = write_snapshot(leaves, fresh_path(spark, "manifest-digests"))
+    checked = manifest.check_proofs(manifest.build_manifest(leaves), "claimed")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", verified)
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order they can run in.
+
+    Columns: part, filter_order, step, kept, removed, redundant, unique_fails, good_lost,
+    toxic_lost, shapley; see ``filter_audit``.
+    """
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return filter_audit.play_orders(filter_audit.failed_filters(docs, labels))
+
+
 def packed_sequences_of(docs: DataFrame) -> DataFrame:
     """Pack ``docs`` into sequences of 2048 tokens, and list each piece with its place."""
     pieces = packing.cut_documents(docs, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID)

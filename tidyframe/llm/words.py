@@ -111,8 +111,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: in
             yield batch.slice(start, end - start)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash every word of every text."""
+def find_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word in the bytes of a column, the range of words of each text, and the bytes."""
     offsets, data = text_bytes(texts)
     size = len(data)
     # A position is a break if it holds white space; texts follow each other without one.
@@ -125,7 +125,12 @@ def split_words(texts: pa.Array) -> Words:
     after = np.ones(size, bool)
     after[:-1] = space[1:]
     ends = np.flatnonzero(~space & (after | first[1:])) + 1
-    bounds = np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets), data
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Find and hash every word of every text."""
+    starts, ends, bounds, data = find_words(texts)
     return Words(hash_ranges(data, starts, ends), starts, ends, bounds, data)
 
 
