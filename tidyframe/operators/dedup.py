@@ -71,11 +71,20 @@ def delete_matching(df: DataFrame, victims: DataFrame, on: Sequence[str], null_s
     ``IN`` test over nullable columns is meant to behave here.  The victim
     columns are renamed first, so ``victims`` may be derived from ``df``.
     """
+    return _matching(df, victims, on, null_safe, "left_anti")
+
+
+def keep_matching(df: DataFrame, wanted: DataFrame, on: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """The rows of ``df`` that equal some row of ``wanted`` on ``on``; the opposite of ``delete_matching``."""
+    return _matching(df, wanted, on, null_safe, "left_semi")
+
+
+def _matching(df: DataFrame, other: DataFrame, on: Sequence[str], null_safe: bool, how: str) -> DataFrame:
     on = list(on)
-    renamed = victims.select(*[F.col(c).alias(f"_tf_v_{c}") for c in on])
+    renamed = other.select(*[F.col(c).alias(f"_tf_v_{c}") for c in on])
     cond = None
     for c in on:
         left, right = F.col(c), F.col(f"_tf_v_{c}")
         term = left.eqNullSafe(right) if null_safe else left == right
         cond = term if cond is None else cond & term
-    return df.join(renamed, cond, "left_anti")
+    return df.join(renamed, cond, how)

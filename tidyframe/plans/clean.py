@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tidyframe.operators import cleaning, dedup
 from tidyframe.schemas import CLEAN_SCHEMA, REPORT_COLUMNS, REQUIRED_TEXT_COLUMNS
+from tidyframe.sources.store import TableStore
 from tidyframe.sources.tables import balanced_rows_per_file, read_reports, table_path, write_snapshot
-from tidyframe.workspace import discard, fresh_path
+from tidyframe.workspace import discard, fresh_path, stable_path
 
 # Industry spellings the cleaning job folds into one label (variant -> label).
 CRYPTO_SPELLINGS = {"Crypto Currency": "Crypto", "CryptoCurrency": "Crypto"}
@@ -92,47 +93,48 @@ def clean(raw: DataFrame) -> DataFrame:
     return run_steps(raw, 7).select(*CLEAN_SCHEMA.fieldNames())
 
 
-# For each session and input table: the state of its files, and the clean tables written, the newest last.
-_CLEAN_TABLES: dict[tuple[str, str], tuple[str, list[str]]] = {}
-
-
-def _source_state(spark: SparkSession, folder: str) -> tuple[tuple[str, str], str]:
-    """Key of the raw table in this session, and a digest of its files' names, sizes and times."""
-    source = table_path(folder, "layoff_reports")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+def source_state(spark: SparkSession, folder: str, name: str = "layoff_reports") -> str:
+    """A digest of the names, sizes and times of an input table's files; it changes when the table does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name))
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
     found = files.agg(F.count("*"), F.sum(mark)).first()
-    return (spark.sparkContext.applicationId, source), f"{found[0]} {found[1]}"
+    return f"{found[0]} {found[1]}"
+
+
+_STORES: dict[str, TableStore] = {}
+
+
+def clean_tables(spark: SparkSession, folder: str) -> TableStore:
+    """The store that holds the clean table of ``folder``; its ``sweep`` deletes superseded clean tables."""
+    path = stable_path(spark, "layoffs_clean", table_path(folder, "layoff_reports"))
+    return _STORES.setdefault(path, TableStore(spark, path))
 
 
 def clean_layoffs(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw reports of ``folder`` into a new clean table and read it back.
+    """Clean the raw reports of ``folder`` into a new version of the clean table and read it back.
 
     Raw is first copied into a staging table (raw itself is never touched), the seven
-    steps run over the copy, and the copy goes.  Each run writes its own table; the one
-    before stays readable, and older ones go.
+    steps run over the copy, and the copy goes.  Results over earlier versions stay
+    readable until ``clean_tables(...).sweep()`` is called.
     """
-    key, state = _source_state(spark, folder)
+    store = clean_tables(spark, folder)
+    base, state = store.latest(), source_state(spark, folder)
     raw = read_reports(spark, folder)
     staging = fresh_path(spark, "layoffs_staging")
     copy = write_snapshot(raw, staging, rows_per_file=balanced_rows_per_file(raw))
-    target = fresh_path(spark, "layoffs_clean")
-    result = write_snapshot(clean(copy), target)
+    written = store.write(clean(copy), "clean")
     discard(spark, staging)
-    versions = [*_CLEAN_TABLES.get(key, ("", []))[1], target]
-    for old in versions[:-2]:
-        discard(spark, old)
-    _CLEAN_TABLES[key] = state, versions[-2:]
-    return result
+    version = store.commit(base, replace={"clean": [written]}, facts={"reports": state})
+    return store.read("clean", CLEAN_SCHEMA, version)
 
 
 def clean_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table for ``folder``, written anew whenever the files of the raw reports have changed."""
-    key, state = _source_state(spark, folder)
-    known, versions = _CLEAN_TABLES.get(key, ("", []))
-    if known != state:
+    """The clean table for ``folder``, written anew if there is none or the files of the raw reports have changed."""
+    store = clean_tables(spark, folder)
+    version = store.latest()
+    if version.facts.get("reports") != source_state(spark, folder):
         return clean_layoffs(spark, folder)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(versions[-1])
+    return store.read("clean", CLEAN_SCHEMA, version)
 
 
 def standardized_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,8 +47,10 @@ FUNDING_STAGES = [
 ]
 # Decimal type that sums fractions exactly, so the order of rows cannot change a total.
 EXACT_FRACTION = "decimal(38,18)"
-# Fractions beyond this size count as this size, so that a mistyped one cannot exceed the decimal type.
-LARGEST_FRACTION = 1e12
+# From these sizes on, a (mistyped) fraction is summed by its whole and broken part, or as a plain double.
+_LARGE, _HUGE = 1e12, 1e27
+# The sums that make up a total of fractions, by name.
+FRACTION_SUMS = {"share": EXACT_FRACTION, "whole_share": "decimal(38,0)", "huge_share": "double"}
 # Decimal places kept for summed fractions.
 FRACTION_PLACES = 6
 
@@ -66,15 +68,32 @@ def summarize(
     return agg.total_by(df, dims, measure, alias)
 
 
-def exact_fraction(c: Column) -> Column:
-    """A fraction as an exact decimal, held within ``LARGEST_FRACTION``."""
-    return F.least(F.greatest(c, F.lit(-LARGEST_FRACTION)), F.lit(LARGEST_FRACTION)).cast(EXACT_FRACTION)
+def fraction_parts(c: Column) -> dict[str, Column]:
+    """A fraction as one part for each of ``FRACTION_SUMS``; decimals add up the same in any order.
+
+    Only values beyond 1e27 are added as doubles, whose own steps are larger than all else.
+    """
+    size = F.abs(c)
+    large = (size >= _LARGE) & (size < _HUGE)
+    parts = {
+        "share": F.when(size < _LARGE, c).when(large, c - c.cast("decimal(38,0)").cast("double")),
+        "whole_share": F.when(large, c),
+        "huge_share": F.when(size >= _HUGE, c),
+    }
+    return {name: part.cast(FRACTION_SUMS[name]) for name, part in parts.items()}
+
+
+def fraction_total(share: Column, whole_share: Column, huge_share: Column) -> Column:
+    """The total that follows from the three sums, rounded; NULL if nothing was summed."""
+    rounded = F.round(share, FRACTION_PLACES).cast("double")
+    large = F.coalesce(whole_share.cast("double"), F.lit(0.0)) + F.coalesce(huge_share, F.lit(0.0))
+    return F.when(large != 0, large + F.coalesce(rounded, F.lit(0.0))).otherwise(rounded)
 
 
 def exact_fraction_sum(c) -> Column:
-    """Sum of fractions that does not depend on row order: exact decimal sum, rounded."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(F.sum(exact_fraction(c)), FRACTION_PLACES).cast("double")
+    """Sum of fractions that does not depend on row order: exact decimal sums, rounded."""
+    parts = fraction_parts(F.col(c) if isinstance(c, str) else c)
+    return fraction_total(*(F.sum(part) for part in parts.values()))
 
 
 def country_drilldown(df: DataFrame, country: str = DRILLDOWN_COUNTRY) -> DataFrame:
@@ -164,18 +183,21 @@ def percentage_extremes_by_industry(spark: SparkSession, folder: str) -> DataFra
 
 
 def panel_rows(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every extract row as up to six panel contributions: (panel, dim1, dim2, amount, share).
+    """Every extract row as up to six panel contributions: (panel, dim1, dim2, amount) and the parts of its fraction.
 
     Columns named in ``keep`` are carried along unchanged.
     """
 
-    def part(panel: str, cond, dim1, dim2, amount=None, share=None) -> Column:
+    fraction = fraction_parts(F.col("percentage_laid_off"))
+
+    def part(panel: str, cond, dim1, dim2, amount=None) -> Column:
         value = F.struct(
             F.lit(panel).alias("panel"),
             dim1.cast("string").alias("dim1"),
             (dim2 if dim2 is not None else F.lit(None)).cast("string").alias("dim2"),
             (amount if amount is not None else F.lit(None)).cast("bigint").alias("amount"),
-            (exact_fraction(share) if share is not None else F.lit(None).cast(EXACT_FRACTION)).alias("share"),
+            *((share if amount is None else F.lit(None).cast(share_type)).alias(name)
+              for (name, share), share_type in zip(fraction.items(), FRACTION_SUMS.values())),
         )
         return F.when(cond, value) if cond is not None else value
 
@@ -185,7 +207,7 @@ def panel_rows(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         part("selected_countries", F.col("country").isin(SELECTED_COUNTRIES), F.col("country"), None, total),
         part("funds_by_stage", F.col("stage").isin(FUNDING_STAGES), F.col("stage"), None, funds),
         part("yearly_trend", None, F.date_format(year_start("date"), "yyyy-MM-dd"), None, total),
-        part("percentage_by_country", None, F.col("country"), None, None, F.col("percentage_laid_off")),
+        part("percentage_by_country", None, F.col("country"), None),
         part("industry_totals", None, F.col("industry"), None, total),
     )
     exploded = extract.select(*keep, F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("p"))
@@ -194,12 +216,14 @@ def panel_rows(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def dashboard(extract: DataFrame) -> DataFrame:
     """All six panels as one long table ``(panel, dim1, dim2, value)`` from one scan and one shuffle."""
-    sums = panel_rows(extract).groupBy("panel", "dim1", "dim2").agg(
-        F.sum("amount").alias("amount"), F.round(F.sum("share"), FRACTION_PLACES).alias("share")
-    )
-    value = F.when(F.col("panel") == "percentage_by_country", F.col("share").cast("double")).otherwise(
-        F.col("amount").cast("double")
-    )
+    sums = panel_rows(extract).groupBy("panel", "dim1", "dim2")
+    return panel_values(sums.agg(*(F.sum(name).alias(name) for name in ["amount", *FRACTION_SUMS])))
+
+
+def panel_values(sums: DataFrame) -> DataFrame:
+    """The published panels ``(panel, dim1, dim2, value)`` from the summed contributions of each group."""
+    total = fraction_total(*map(F.col, FRACTION_SUMS))
+    value = F.when(F.col("panel") == "percentage_by_country", total).otherwise(F.col("amount").cast("double"))
     return sums.select("panel", "dim1", "dim2", value.alias("value"))
 
 

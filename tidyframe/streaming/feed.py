@@ -8,25 +8,19 @@ scan), and every micro-batch is handled in ``foreachBatch``:
   table; with quarantine on, records that can never become clean rows go to
   their own table instead.
 * **Clean** (``FeedCleaner``): the stream keeps one row per distinct report
-  value.  A new value that carries an industry is final at once: its clean
-  form is appended and never revisited.  A value without one waits in a
-  ``pending`` table, bucketed by a hash of its company, and is filled from the
-  ``donors`` table (the smallest industry seen per company).  When a batch
-  lowers or first sets a company's donor, only the pending rows of that
-  company's bucket are filled again; otherwise only the batch's own pending
-  rows are.  A late record that brings a missing industry thus updates rows
-  emitted earlier, and the work of a batch follows its own size plus the rows
-  still waiting for an industry, not the size of the largest company.
-* **Summaries**: totals of the final rows are kept as cumulative versions,
-  one per batch; totals of filled rows are kept per bucket and replaced for
-  the buckets a batch refilled.  The small final tables are recomputed from
-  both.
-
-Every write replaces the partitions that belong to its batch id (or its
-bucket), so a batch replayed after a failure writes the same files again, and
-the checkpoint lets a stopped stream resume where it left off.  After the
-whole feed is read, the clean table equals the batch cleaning job over the
-distinct records, whatever the arrival order.
+  value and hands new ones to a ``CleanLedger``, which fills rows emitted
+  earlier when a late record brings their industry.
+* **Summaries**: each batch appends by how much it changed the groups it
+  touched; a summary is the sum of these changes.
+* **Rejections** (``FeedRejections``): records that cleaning drops, counted by
+  reason and month; a late industry takes counts back in the same way.
+
+A pipeline only ever adds files.  What a batch wrote is published in one step
+together with the batch's number, so a batch that stopped half way leaves
+nothing behind that anyone sees, and one that is handed over again after its
+step does nothing.  The checkpoint lets a stopped stream resume where it left off.
+After the whole feed is read, the clean table equals the batch cleaning job over
+the distinct records, whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -34,45 +28,34 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.functions import month_key, parse_month_day_year, year_of
 from tidyframe.operators import aggregates as agg
+from tidyframe.operators import cleaning
 from tidyframe.plans import clean as cleaning_job
-from tidyframe.plans.dashboard import EXACT_FRACTION, FRACTION_PLACES, panel_rows
-from tidyframe.schemas import CLEAN_SCHEMA, FEED_SCHEMA, RAW_SCHEMA, REPORT_COLUMNS
+from tidyframe.plans.dashboard import FRACTION_SUMS, panel_rows, panel_values
+from tidyframe.plans.ledger import DEFAULT_BUCKETS, CleanLedger
+from tidyframe.schemas import CLEAN_SCHEMA, FEED_SCHEMA, REPORT_COLUMNS, REQUIRED_TEXT_COLUMNS
 from tidyframe.sources.extract import to_extract
+from tidyframe.sources.store import TableStore, Version
 from tidyframe.sources.tables import table_path
 from tidyframe.workspace import shared_root
 
-BUCKET = "bucket"
-EPOCH = "epoch"
-VERSION = "v"
-# Default number of company buckets; raise it with the number of companies.
-DEFAULT_BUCKETS = 32
-
-_RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
-_CLEAN_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields)
 _FEED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+_BATCH = "batch"
 
-# Schemas of the tables the pipelines write, by table name.
+# Schemas of the tables the pipelines add to, by table name.
 TABLE_SCHEMAS = {
-    "staging": f"{_FEED_DDL}, {EPOCH} int",
-    "quarantine": f"feed_id bigint, received_at timestamp, date string, reason string, {EPOCH} int",
-    "pending": f"{_RAW_DDL}, {BUCKET} int, {EPOCH} int",
-    "donors": f"company string, donor string, since_epoch int, {BUCKET} int",
-    "clean_fixed": f"{_CLEAN_DDL}, {EPOCH} int",
-    "clean_filled": f"{_CLEAN_DDL}, {BUCKET} int, {EPOCH} int",
+    "staging": _FEED_DDL,
+    "quarantine": "feed_id bigint, received_at timestamp, date string, reason string",
+    "rejected": "reason string, event_month string, records bigint",
+    "held": "company string, event_month string, records bigint",
+    "donors": "company string",
 }
 
 
-def company_bucket(buckets: int) -> F.Column:
-    """Bucket of a record: a hash of its company text (NULL companies share one bucket)."""
-    return F.pmod(F.xxhash64(F.col("company")), F.lit(buckets)).cast("int")
-
-
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open the report feed at ``source`` (a folder, or a glob of Parquet files) as a stream."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -90,60 +73,34 @@ def source_path(folder: str) -> str:
     return table_path(folder, "report_feed") + "*"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
-
-    Rows are rebalanced by the partition columns first: adaptive execution
-    merges small partitions into one task and splits a large one over
-    several, so a bucket holding a huge company never lands in one task.
-    """
-    (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
-def _bounded_values(df: DataFrame, col: str) -> list:
-    """Distinct values of a column with a small, fixed range (bucket ids, years)."""
-    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
-
-
 class _Pipeline:
+    """A stream into the tables of one store, below ``workdir`` like its checkpoint."""
+
     def __init__(self, spark: SparkSession, workdir: str):
         shared_root(spark)
         self.spark = spark
         self.workdir = workdir.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.workdir}/{name}"
+        self.store = TableStore(spark, f"{self.workdir}/tables")
 
     @property
     def checkpoint(self) -> str:
-        return self.path("_checkpoint")
+        return f"{self.workdir}/_checkpoint"
 
     def table(self, name: str) -> DataFrame:
-        """A table the pipeline maintains (empty until a batch writes it)."""
-        return _read_or_empty(self.spark, self.path(name), self._schema(name))
+        """A table the pipeline maintains (empty until a batch adds to it)."""
+        return self.store.read(name, TABLE_SCHEMAS[name])
 
-    def _schema(self, name: str):
-        return TABLE_SCHEMAS[name]
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Add one micro-batch and publish all it changes at once; a batch published before is skipped."""
+        base = self.store.latest()
+        if int(base.facts.get(_BATCH, -1)) < epoch_id:
+            self.store.commit(base, add=self._added(base, batch), facts={_BATCH: str(epoch_id)})
 
     def _deduplicated(self, stream: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        return stream.dropDuplicates(["feed_id"])
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+    def _added(self, base: Version, batch: DataFrame) -> dict[str, list[str]]:
+        """Write what ``batch`` adds to each table after version ``base``."""
         raise NotImplementedError
 
     def run(self, source: str, max_files_per_trigger: int | None = None, timeout: float | None = None) -> None:
@@ -175,30 +132,74 @@ class FeedIngest(_Pipeline):
         super().__init__(spark, workdir)
         self.quarantine = quarantine
 
-    def _deduplicated(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["feed_id"])
-
     def staged(self) -> DataFrame:
-        return self.table("staging").drop(EPOCH)
+        return self.table("staging")
+
+    def _added(self, base: Version, batch: DataFrame) -> dict[str, list[str]]:
+        records = batch.select(*FEED_SCHEMA.fieldNames()).dropDuplicates(["feed_id"])
+        if not self.quarantine:
+            return {"staging": [self.store.write(records, "staging")]}
+        bad_date = F.col("date").isNotNull() & parse_month_day_year("date").isNull()
+        no_measures = F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()
+        reason = F.when(bad_date, F.lit("bad_date")).when(no_measures, F.lit("no_measures"))
+        records = records.withColumn("reason", reason).persist()
+        try:
+            invalid = records.where(F.col("reason").isNotNull()).select("feed_id", "received_at", "date", "reason")
+            valid = records.where(F.col("reason").isNull()).drop("reason")
+            return {
+                "quarantine": [self.store.write(invalid, "quarantine")],
+                "staging": [self.store.write(valid, "staging")],
+            }
+        finally:
+            records.unpersist()
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        records = batch.dropDuplicates(["feed_id"]).withColumn(EPOCH, F.lit(epoch_id))
-        if self.quarantine:
-            bad_date = F.col("date").isNotNull() & parse_month_day_year("date").isNull()
-            no_measures = F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()
-            reason = F.when(bad_date, F.lit("bad_date")).when(no_measures, F.lit("no_measures"))
-            records = records.withColumn("reason", reason).persist()
-            try:
-                invalid = records.where(F.col("reason").isNotNull())
-                _replace_partitions(
-                    invalid.select("feed_id", "received_at", "date", "reason", EPOCH), self.path("quarantine"), [EPOCH]
-                )
-                valid = records.where(F.col("reason").isNull()).drop("reason")
-                _replace_partitions(valid, self.path("staging"), [EPOCH])
-            finally:
-                records.unpersist()
-        else:
-            _replace_partitions(records, self.path("staging"), [EPOCH])
+
+class FeedRejections(_Pipeline):
+    """Count the records that cleaning drops, by reason and event month.
+
+    A record that lacks nothing but an industry is rejected until any record of its company
+    brings one.  Such records are also kept as counts per company and month (``held``), and the
+    first industry of a company takes its counts back.
+    """
+
+    def counts(self) -> DataFrame:
+        """Rejected records now: reason, event_month and records; groups without any are absent."""
+        totals = self.table("rejected").groupBy("reason", "event_month").agg(F.sum("records").alias("records"))
+        return totals.where(F.col("records") > 0)
+
+    def _added(self, base: Version, batch: DataFrame) -> dict[str, list[str]]:
+        write = self.store.write
+        records = cleaning_job.blank_industry_nulled(batch.dropDuplicates(["feed_id"]).select(*REPORT_COLUMNS))
+        typed = cleaning_job.date_typed(cleaning_job.country_trimmed(records.withColumn("date_text", F.col("date"))))
+        others, texts = ([c for c in cols if c != "industry"] for cols in (REPORT_COLUMNS, REQUIRED_TEXT_COLUMNS))
+        incomplete = F.coalesce(cleaning.incomplete_condition(others, texts), F.lit(False))
+        reason = (
+            F.when(F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull(), "no_measures")
+            .when(F.col("date_text").isNotNull() & F.col("date").isNull(), "bad_date")
+            .otherwise("missing_value")
+        )
+        # Records whose fate an industry decides are counted by company.
+        waits_for = F.when(~incomplete & F.col("industry").isNull(), F.col("company")).alias("waits_for")
+        month = month_key("date").alias("event_month")
+        dropped = typed.where(incomplete | F.col("industry").isNull())
+        counted = dropped.groupBy(waits_for, reason.alias("reason"), month).agg(F.count("*").alias("records"))
+        known = self.store.read("donors", TABLE_SCHEMAS["donors"], base)
+        offers = typed.where(F.col("company").isNotNull() & F.col("industry").isNotNull()).select("company").distinct()
+        new_donors = write(offers.join(known, "company", "left_anti"), "donors")
+        fresh = self.store.open([new_donors], TABLE_SCHEMAS["donors"])
+        waiting = counted.where(F.col("waits_for").isNotNull()).withColumnRenamed("waits_for", "company")
+        waiting = waiting.join(known.unionByName(fresh), "company", "left_anti")
+        held = write(waiting.select("company", "event_month", "records"), "held")
+        now_held = self.store.open([held], TABLE_SCHEMAS["held"])
+        freed = self.store.read("held", TABLE_SCHEMAS["held"], base).join(fresh, "company", "left_semi")
+        missing = F.lit("missing_value").alias("reason")
+        changes = (
+            counted.where(F.col("waits_for").isNull()).select("reason", "event_month", "records")
+            .unionByName(now_held.select(missing, "event_month", "records"))
+            .unionByName(freed.select(missing, "event_month", (-F.col("records")).alias("records")))
+        )
+        changes = changes.groupBy("reason", "event_month").agg(F.sum("records").alias("records"))
+        return {"donors": [new_donors], "held": [held], "rejected": [write(changes, "rejected")]}
 
 
 @dataclass(frozen=True)
@@ -207,57 +208,46 @@ class Summary:
 
     ``contribute(rows, keep)`` turns clean rows into (keep..., keys...,
     measures...), ``finish`` turns the summed totals into the published table.
+    ``keys`` and ``measures`` map names to types.
     """
 
-    keys: list[str]
+    keys: dict[str, str]
     measures: dict[str, str]
     contribute: Callable[[DataFrame, list[str]], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
-    schema: str
 
 
 def _total(rows: DataFrame, keep: list[str], key: Column) -> DataFrame:
     return rows.select(*keep, key, F.col("total_laid_off").cast("bigint").alias("total_laid_off"))
 
 
-def _dashboard_value(totals: DataFrame) -> DataFrame:
-    value = F.when(
-        F.col("panel") == "percentage_by_country", F.round("share", FRACTION_PLACES).cast("double")
-    ).otherwise(F.col("amount").cast("double"))
-    return totals.select("panel", "dim1", "dim2", value.alias("value"))
-
-
 SUMMARIES: dict[str, Summary] = {
     "country_totals": Summary(
-        ["country"],
+        {"country": "string"},
         {"total_laid_off": "bigint"},
         lambda rows, keep: _total(rows, keep, F.col("country")),
         lambda totals: totals,
-        "country string, total_laid_off bigint",
     ),
     "company_totals": Summary(
-        ["company"],
+        {"company": "string"},
         {"total_laid_off": "bigint"},
         lambda rows, keep: _total(rows, keep, F.col("company")),
         lambda totals: totals,
-        "company string, total_laid_off bigint",
     ),
     "industry_totals": Summary(
-        ["industry"],
+        {"industry": "string"},
         {"total_laid_off": "bigint"},
         lambda rows, keep: _total(rows, keep, F.col("industry")),
         lambda totals: totals,
-        "industry string, total_laid_off bigint",
     ),
     "monthly_running_total": Summary(
-        ["dates"],
+        {"dates": "string"},
         {"total_laid_off": "bigint"},
         lambda rows, keep: _total(rows, keep, month_key("date").alias("dates")),
         lambda totals: agg.running_total(totals, "dates", "total_laid_off", "rolling_total_layoffs"),
-        "dates string, rolling_total_layoffs bigint",
     ),
     "top_companies_per_year": Summary(
-        ["company", "years"],
+        {"company": "string", "years": "int"},
         {"total_laid_off": "bigint"},
         lambda rows, keep: rows.select(
             *keep,
@@ -268,14 +258,12 @@ SUMMARIES: dict[str, Summary] = {
         lambda totals: agg.top_ranks(totals.where(F.col("years").isNotNull()), ["years"], "total_laid_off", 3).select(
             "company", "years", "total_laid_off", "ranking"
         ),
-        "company string, years int, total_laid_off bigint, ranking int",
     ),
     "dashboard": Summary(
-        ["panel", "dim1", "dim2"],
-        {"amount": "bigint", "share": EXACT_FRACTION},
+        {"panel": "string", "dim1": "string", "dim2": "string"},
+        {"amount": "bigint", **FRACTION_SUMS},
         lambda rows, keep: panel_rows(to_extract(rows, keep), keep),
-        _dashboard_value,
-        "panel string, dim1 string, dim2 string, value double",
+        panel_values,
     ),
 }
 
@@ -291,13 +279,7 @@ class FeedCleaner(_Pipeline):
         if unknown:
             raise ValueError(f"unknown summaries: {sorted(unknown)}")
         self.summaries = list(summaries)
-        self.buckets = buckets
-        self._versions: dict[str, list[int]] = {}
-
-    def _schema(self, name: str):
-        if name in TABLE_SCHEMAS:
-            return TABLE_SCHEMAS[name]
-        return SUMMARIES[name].schema
+        self.ledger = CleanLedger(self.store, buckets)
 
     def _deduplicated(self, stream: DataFrame) -> DataFrame:
         # Copies of a feed record repeat the whole row, so one row per report
@@ -305,142 +287,35 @@ class FeedCleaner(_Pipeline):
         return stream.select(*REPORT_COLUMNS).dropDuplicates(REPORT_COLUMNS)
 
     def clean_table(self) -> DataFrame:
-        """The clean rows: final ones plus filled ones."""
-        cols = CLEAN_SCHEMA.fieldNames()
-        return self.table("clean_fixed").select(*cols).unionByName(self.table("clean_filled").select(*cols))
+        """The clean rows of all batches so far."""
+        return self.ledger.clean_rows()
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        fresh = (
-            cleaning_job.blank_industry_nulled(batch.select(*REPORT_COLUMNS).dropDuplicates())
-            .withColumn(BUCKET, company_bucket(self.buckets))
-            .withColumn(EPOCH, F.lit(epoch_id))
-            .persist()
-        )
-        try:
-            final_rows = self._finish(fresh.where(F.col("industry").isNotNull())).drop(BUCKET)
-            _replace_partitions(final_rows, self.path("clean_fixed"), [EPOCH])
-            waiting = fresh.where(F.col("industry").isNull())
-            _replace_partitions(waiting, self.path("pending"), [BUCKET, EPOCH])
-            waits, offers = self._batch_buckets(fresh)
-            changed = self._update_donors(fresh, epoch_id, offers)
-            refilled = sorted(set(changed) | set(waits))
-            self._refill(changed, refilled, epoch_id)
-        finally:
-            fresh.unpersist()
+    def table(self, name: str) -> DataFrame:
+        """The published form of one of the pipeline's summaries."""
+        spec = SUMMARIES[name]
+        changes = self.store.read(name, self._change_columns(spec))
+        return spec.finish(self._sum(spec, changes).where(F.col("reports") > 0).drop("reports"))
+
+    def _added(self, base: Version, batch: DataFrame) -> dict[str, list[str]]:
+        added = self.ledger.changes(base, batch.select(*REPORT_COLUMNS).dropDuplicates())
+        new = self.store.open([*added["settled"], *added["filled"]], CLEAN_SCHEMA)
+        rows = new.withColumn("reports", F.lit(1).cast("bigint"))
+        if "unfilled" in added:
+            gone = self.store.open(added["unfilled"], CLEAN_SCHEMA)
+            rows = rows.unionByName(gone.withColumn("reports", F.lit(-1).cast("bigint")))
         for name in self.summaries:
-            self._summarize(name, epoch_id, refilled)
+            spec = SUMMARIES[name]
+            parts = spec.contribute(rows, ["reports"])
+            signed = {m: F.when(F.col("reports") < 0, -F.col(m)).otherwise(F.col(m)) for m in spec.measures}
+            added[name] = [self.store.write(self._sum(spec, parts.withColumns(signed)), name)]
+        return added
 
     @staticmethod
-    def _finish(rows: DataFrame) -> DataFrame:
-        """Cleaning steps 4 to 7 on rows whose industry is settled."""
-        steps = cleaning_job
-        done = steps.incomplete_dropped(steps.date_typed(steps.country_trimmed(steps.industry_mapped(rows))))
-        return done.select(*CLEAN_SCHEMA.fieldNames(), *[c for c in (BUCKET, EPOCH) if c in rows.columns])
+    def _change_columns(spec: Summary) -> str:
+        """Columns of a summary's changes: its keys and measures, and by how many reports a group grew."""
+        return ", ".join(f"{name} {kind}" for name, kind in {**spec.keys, **spec.measures, "reports": "bigint"}.items())
 
     @staticmethod
-    def _batch_buckets(fresh: DataFrame) -> tuple[list[int], list[int]]:
-        """Buckets of the batch with rows waiting for an industry, and with rows offering one.
-
-        One small aggregate (at most one row per bucket reaches the driver).
-        """
-        offering = F.col("company").isNotNull() & F.col("industry").isNotNull()
-        found = (
-            fresh.groupBy(BUCKET)
-            .agg(F.max(F.col("industry").isNull()).alias("waits"), F.max(offering).alias("offers"))
-            .collect()
-        )
-        waits = sorted(r[BUCKET] for r in found if r["waits"])
-        offers = sorted(r[BUCKET] for r in found if r["offers"])
-        return waits, offers
-
-    def _update_donors(self, fresh: DataFrame, epoch_id: int, touched: list[int]) -> list[int]:
-        """Merge the batch's industries into ``donors``; return buckets whose donor changed in this batch.
-
-        ``touched`` lists the buckets where the batch offers an industry.  A
-        donor row remembers the batch that set its value, so a replayed batch
-        finds the same changes again.
-        """
-        if not touched:
-            return []
-        offered = (
-            fresh.where(F.col("company").isNotNull() & F.col("industry").isNotNull())
-            .groupBy(BUCKET, "company")
-            .agg(F.min("industry").alias("offer"))
-        )
-        known = self.table("donors").where(F.col(BUCKET).isin(touched))
-        merged = known.join(offered, [BUCKET, "company"], "full_outer")
-        best = F.least(F.col("donor"), F.col("offer"))
-        kept = F.col("donor").isNotNull() & (F.col("donor") == best)
-        merged = merged.select(
-            "company",
-            best.alias("donor"),
-            F.when(kept, F.col("since_epoch")).otherwise(F.lit(epoch_id)).cast("int").alias("since_epoch"),
-            BUCKET,
-        ).checkpoint()
-        _replace_partitions(merged, self.path("donors"), [BUCKET])
-        return _bounded_values(merged.where(F.col("since_epoch") == epoch_id), BUCKET)
-
-    def _refill(self, changed: list[int], refilled: list[int], epoch_id: int) -> None:
-        """Fill pending rows: all of the changed buckets, and this batch's own everywhere."""
-        if not refilled:
-            return
-        pending = self.table("pending").where(
-            F.col(BUCKET).isin(changed) | (F.col(EPOCH) == F.lit(epoch_id))
-        )
-        donors = self.table("donors").where(F.col(BUCKET).isin(refilled)).select(
-            F.col("company").alias("_tf_donor_company"), "donor"
-        )
-        filled = pending.join(donors, F.col("company") == F.col("_tf_donor_company"), "left").withColumn(
-            "industry", F.coalesce(F.col("industry"), F.col("donor"))
-        )
-        rows = self._finish(filled.select(*REPORT_COLUMNS, BUCKET, EPOCH))
-        _replace_partitions(rows, self.path("clean_filled"), [BUCKET, EPOCH])
-
-    # Summaries.
-    def _sum(self, spec: Summary, rows: DataFrame, extra: list[str] = ()) -> DataFrame:
-        return rows.groupBy(*extra, *spec.keys).agg(
-            *[F.sum(F.col(m).cast(t)).cast(t).alias(m) for m, t in spec.measures.items()]
-        )
-
-    def _version_before(self, name: str, epoch_id: int) -> int | None:
-        versions = self._versions.get(name)
-        if versions is None:
-            found = _read_or_empty(
-                self.spark, self.path(f"{name}_fixed"), f"{self._partial_ddl(name)}, {VERSION} int"
-            )
-            versions = _bounded_values(found, VERSION)
-            self._versions[name] = versions
-        older = [v for v in versions if v < epoch_id]
-        return older[-1] if older else None
-
-    def _partial_ddl(self, name: str) -> str:
-        spec = SUMMARIES[name]
-        types = {"dates": "string", "years": "int"}
-        keys = [f"{k} {types.get(k, 'string')}" for k in spec.keys]
-        return ", ".join(keys + [f"{m} {t}" for m, t in spec.measures.items()])
-
-    def _summarize(self, name: str, epoch_id: int, refilled: list[int]) -> None:
-        spec = SUMMARIES[name]
-        ddl = self._partial_ddl(name)
-        # Final rows: cumulative totals, one version per batch.
-        final_rows = self.table("clean_fixed").where(F.col(EPOCH) == F.lit(epoch_id))
-        contribution = self._sum(spec, spec.contribute(final_rows, []))
-        before = self._version_before(name, epoch_id)
-        if before is not None:
-            previous = self.spark.read.schema(ddl).parquet(f"{self.path(name + '_fixed')}/{VERSION}={before}")
-            contribution = previous.unionByName(contribution)
-        current = f"{self.path(name + '_fixed')}/{VERSION}={epoch_id}"
-        self._sum(spec, contribution).write.mode("overwrite").parquet(current)
-        versions = self._versions.setdefault(name, [])
-        if epoch_id not in versions:
-            versions.append(epoch_id)
-            versions.sort()
-        # Filled rows: totals per bucket, replaced for the refilled buckets.
-        if refilled:
-            filled_rows = self.table("clean_filled").where(F.col(BUCKET).isin(refilled))
-            per_bucket = self._sum(spec, spec.contribute(filled_rows, [BUCKET]), [BUCKET])
-            _replace_partitions(per_bucket, self.path(f"{name}_filled"), [BUCKET])
-        fixed = self.spark.read.schema(ddl).parquet(current)
-        filled = _read_or_empty(self.spark, self.path(f"{name}_filled"), f"{ddl}, {BUCKET} int").drop(BUCKET)
-        totals = self._sum(spec, fixed.unionByName(filled))
-        spec.finish(totals).write.mode("overwrite").parquet(self.path(name))
+    def _sum(spec: Summary, parts: DataFrame) -> DataFrame:
+        sums = {**spec.measures, "reports": "bigint"}
+        return parts.groupBy(*spec.keys).agg(*(F.sum(F.col(m)).cast(kind).alias(m) for m, kind in sums.items()))

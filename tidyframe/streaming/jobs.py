@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyframe.plans.clean import with_clean_steps
 from tidyframe.plans.dashboard import REFRESH_DASHBOARD_SQL
 from tidyframe.schemas import REPORT_COLUMNS
-from tidyframe.streaming.feed import FeedCleaner, FeedIngest, source_path
+from tidyframe.streaming.feed import FeedCleaner, FeedIngest, FeedRejections, source_path
 from tidyframe.workspace import fresh_path
 
 
@@ -79,6 +79,13 @@ def stream_refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return run_cleaner(spark, folder, "feed_dashboard", ["dashboard"]).table("dashboard")
 
 
+def stream_rejected_rows_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records that cleaning drops, per reason and event month, kept current."""
+    pipeline = FeedRejections(spark, fresh_path(spark, "feed_rejections"))
+    pipeline.run(source_path(folder))
+    return pipeline.counts()
+
+
 _FEED_RECORDS_SQL = (
     "SELECT company, location, industry, total_laid_off, percentage_laid_off, date, stage, country, "
     "funds_raised_millions FROM (SELECT DISTINCT ON (feed_id) * FROM report_feed)"
@@ -144,3 +151,23 @@ STREAM_REFRESH_DASHBOARD_SQL = with_clean_steps(
     + REFRESH_DASHBOARD_SQL,
     source=_FEED_RECORDS_SQL,
 )
+
+STREAM_REJECTED_ROWS_BY_REASON_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON (feed_id) * REPLACE (NULLIF(industry, '') AS industry, rtrim(country, '.') AS country) FROM report_feed
+),
+donors AS (SELECT DISTINCT company AS donor FROM records WHERE company IS NOT NULL AND industry IS NOT NULL),
+typed AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                 THEN CAST(try_strptime(date, '%m/%d/%Y') AS DATE) END AS event_date
+  FROM records LEFT JOIN donors ON company = donor
+)
+SELECT CASE WHEN total_laid_off IS NULL AND percentage_laid_off IS NULL THEN 'no_measures'
+            WHEN date IS NOT NULL AND event_date IS NULL THEN 'bad_date' ELSE 'missing_value' END AS reason,
+       strftime(event_date, '%Y-%m') AS event_month, COUNT(*) AS records
+FROM typed
+WHERE COALESCE(company, '') = '' OR COALESCE(location, '') = '' OR (industry IS NULL AND donor IS NULL)
+   OR total_laid_off IS NULL OR COALESCE(percentage_laid_off, '') = '' OR event_date IS NULL
+   OR COALESCE(stage, '') = '' OR COALESCE(country, '') = '' OR funds_raised_millions IS NULL
+GROUP BY 1, 2
+"""

@@ -45,15 +45,19 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A folder path that no earlier run has used, for a table called ``name``."""
-    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:16]}"
+    return own_path(f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:16]}")
+
+
+def own_path(path: str) -> str:
+    """Note that this process is about to make the folder ``path``, so that it may discard it later."""
     _OWN_PATHS.add(path)
     return path
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Delete a table that nothing reads any more; ``path`` must come from ``fresh_path`` in this process."""
+    """Delete a folder that nothing reads any more; this process must have made it (``own_path``)."""
     if path not in _OWN_PATHS:
-        raise ValueError("only folders named by fresh_path in this process can be discarded")
+        raise ValueError("only folders that this process made can be discarded")
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
     _OWN_PATHS.remove(path)
