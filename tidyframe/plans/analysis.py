@@ -11,7 +11,7 @@ view ``layoff_reports``, written independently of the Spark code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyframe.functions import leading_number, month_key, quarter_key, year_of
@@ -121,6 +121,23 @@ def total_by_company_year(spark: SparkSession, folder: str) -> DataFrame:
     return agg.total_by(_years(clean_reports(spark, folder)), ["company", "years"], "total_laid_off")
 
 
+def layoff_rounds_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's layoff rounds in order, with the days since the one before.
+
+    All a company reported for one date is one round.  Reports are summed per company and date
+    first, so the ordering sees at most one row per company and day.
+    """
+    rounds = agg.total_by(clean_reports(spark, folder), ["company", "date"], "total_laid_off")
+    in_order = Window.partitionBy("company").orderBy("date")
+    return rounds.select(
+        "company",
+        "date",
+        F.row_number().over(in_order).alias("round"),
+        "total_laid_off",
+        F.datediff("date", F.lag("date").over(in_order)).alias("days_since_previous"),
+    )
+
+
 def top_companies_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Dense-ranked top three companies of each year by people laid off, ties kept."""
     per_year = total_by_company_year(spark, folder).where(F.col("years").isNotNull())
@@ -355,3 +372,13 @@ SHUTDOWN_FUNDS_BY_COUNTRY_SQL = with_clean_steps(
 LARGEST_EVENT_PER_COMPANY_SQL = with_clean_steps(
     "SELECT company, MAX(total_laid_off) AS max_total_laid_off, COUNT(*) AS events FROM clean GROUP BY 1"
 )
+LAYOFF_ROUNDS_BY_COMPANY_SQL = with_clean_steps(
+    """, rounds AS (
+  SELECT company, date, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off FROM clean GROUP BY 1, 2
+)
+SELECT r.company, r.date, CAST((SELECT COUNT(*) FROM rounds o WHERE o.company = r.company AND o.date <= r.date) AS INTEGER)
+       AS round, r.total_laid_off,
+       CAST(r.date - (SELECT MAX(o.date) FROM rounds o WHERE o.company = r.company AND o.date < r.date) AS INTEGER)
+       AS days_since_previous
+FROM rounds r"""
+)

@@ -182,6 +182,24 @@ def percentage_extremes_by_industry(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def dashboard_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's measures for every choice of country, industry, stage and year; NULL means all values.
+
+    Reports are summed per company first, so that the sixteen groupings work on that smaller table.
+    """
+    dims = ["country", "industry", "stage", "years"]
+    parts = fraction_parts(F.col("percentage_laid_off"))
+    sums = ["total_laid_off", "funds_raised_millions", *parts]
+    rows = read_extract_table(spark, folder).withColumns({"years": year_of("date"), **parts})
+    companies = rows.groupBy(*dims, "company").agg(F.count("*").alias("reports"), *(F.sum(c).alias(c) for c in sums))
+    return companies.cube(*dims).agg(
+        F.sum("reports").alias("reports"),
+        F.count_distinct("company").alias("companies"),
+        *(F.sum(c).alias(c) for c in sums[:2]),
+        fraction_total(*(F.sum(c) for c in parts)).alias("percentage_laid_off"),
+    )
+
+
 def panel_rows(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every extract row as up to six panel contributions: (panel, dim1, dim2, amount) and the parts of its fraction.
 
@@ -283,6 +301,13 @@ PERCENTAGE_EXTREMES_BY_INDUSTRY_SQL = (
     "SELECT industry, MAX(percentage_laid_off) AS max_percentage, MIN(percentage_laid_off) AS min_percentage, "
     "COUNT(*) FILTER (WHERE percentage_laid_off = 1) AS full_shutdowns FROM layoff_extract GROUP BY 1"
 )
+DASHBOARD_SUMMARY_CUBE_SQL = """
+SELECT country, industry, stage, CAST(year(date) AS INTEGER) AS years, COUNT(*) AS reports,
+       COUNT(DISTINCT company) AS companies, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off,
+       CAST(SUM(funds_raised_millions) AS BIGINT) AS funds_raised_millions,
+       CAST(ROUND(SUM(CAST(percentage_laid_off AS DECIMAL(38,18))), 6) AS DOUBLE) AS percentage_laid_off
+FROM layoff_extract GROUP BY CUBE (country, industry, stage, year(date))
+"""
 REFRESH_DASHBOARD_SQL = f"""
 SELECT 'country_drilldown' AS panel, industry AS dim1, company AS dim2, CAST(SUM(total_laid_off) AS DOUBLE) AS value
 FROM layoff_extract WHERE country = 'Indonesia' GROUP BY 2, 3

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyframe.functions import month_key, parse_month_day_year
 from tidyframe.operators import dedup
+from tidyframe.plans import clean
 from tidyframe.plans.clean import deduplicated
 from tidyframe.schemas import RAW_SCHEMA, REPORT_COLUMNS
 from tidyframe.sources.tables import read_feed, read_reports, write_snapshot
@@ -73,6 +74,36 @@ def merge_feed_into_reports(spark: SparkSession, folder: str) -> DataFrame:
     return merge_if_absent(target, read_feed(spark, folder))
 
 
+def monthly_totals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Layoffs per event month as they were known at the end of each month in which records arrived.
+
+    A report counts from its first arrival on, or, if it came without an industry, from when its
+    company had one.  So each report is cleaned once and gets the month from which it counts; the
+    totals of a known month are sums over all months before.
+    """
+    received = month_key(utc_date("received_at")).alias("received_month")
+    arrivals = read_feed(spark, folder).select(*REPORT_COLUMNS, received)
+    # One value per calendar month reaches the driver.
+    known_months = sorted(r[0] for r in arrivals.select("received_month").distinct().collect() if r[0])
+    first = arrivals.groupBy(*REPORT_COLUMNS).agg(F.min("received_month").alias("since"))
+    first = clean.blank_industry_nulled(first)
+    donors = first.where(F.col("company").isNotNull() & F.col("industry").isNotNull()).groupBy("company")
+    donors = donors.agg(F.min("industry").alias("donor"), F.min("since").alias("donor_since"))
+    own = F.col("industry").isNotNull()
+    filled = first.join(donors, "company", "left").withColumns(
+        {
+            "since": F.when(own, F.col("since")).otherwise(F.greatest("since", "donor_since")),
+            "industry": F.coalesce("industry", "donor"),
+        }
+    )
+    rows = clean.incomplete_dropped(clean.date_typed(clean.country_trimmed(clean.industry_mapped(filled))))
+    total = F.sum("total_laid_off").alias("total_laid_off")
+    changes = rows.groupBy("since", month_key("date").alias("dates")).agg(total)
+    months = F.array(*map(F.lit, known_months)).cast("array<string>")
+    later = F.explode(F.filter(months, lambda month: month >= F.col("since"))).alias("known_month")
+    return changes.select(later, "dates", "total_laid_off").groupBy("known_month", "dates").agg(total)
+
+
 FEED_LAG_BY_EVENT_MONTH_SQL = """
 WITH records AS (SELECT DISTINCT ON (feed_id) feed_id, received_at, date FROM report_feed),
 dated AS (
@@ -93,3 +124,27 @@ UNION
 SELECT company, location, industry, total_laid_off, percentage_laid_off, date, stage, country, funds_raised_millions
 FROM report_feed
 """
+# Cleans the whole feed once for each month, with the month as a part of every key.
+MONTHLY_TOTALS_AS_KNOWN_SQL = """
+WITH months AS (SELECT DISTINCT strftime(timezone('UTC', received_at), '%Y-%m') AS known_month FROM report_feed),
+dedup AS (
+  SELECT DISTINCT known_month, company, location, industry, total_laid_off, percentage_laid_off, date, stage, country,
+         funds_raised_millions
+  FROM months JOIN report_feed ON strftime(timezone('UTC', received_at), '%Y-%m') <= known_month
+),
+donors AS (
+  SELECT known_month, company, MIN(industry) AS donor FROM dedup WHERE industry <> '' GROUP BY 1, 2
+),
+filled AS (
+  SELECT d.*, COALESCE(NULLIF(d.industry, ''), donor) AS filled_industry,
+         CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(date, '%m/%d/%Y') AS DATE) END AS event_date
+  FROM dedup d LEFT JOIN donors USING (known_month, company)
+)
+SELECT known_month, strftime(event_date, '%Y-%m') AS dates, CAST(SUM(total_laid_off) AS BIGINT) AS total_laid_off
+FROM filled
+WHERE company <> '' AND location <> '' AND filled_industry IS NOT NULL AND total_laid_off IS NOT NULL
+  AND percentage_laid_off <> '' AND event_date IS NOT NULL AND stage <> '' AND rtrim(country, '.') <> ''
+  AND funds_raised_millions IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tidyframe.operators import cleaning, dedup
 from tidyframe.plans.clean import clean_reports, standardize, with_clean_steps
-from tidyframe.schemas import NUMBERED_SCHEMA, REPORT_COLUMNS, ROW_NUMBER_COLUMN
+from tidyframe.schemas import NUMBERED_SCHEMA, RAW_SCHEMA, REPORT_COLUMNS, ROW_NUMBER_COLUMN
 from tidyframe.sources import extract, tables
-from tidyframe.workspace import fresh_path, fresh_table_name
+from tidyframe.sources.store import TableStore, Version
+from tidyframe.workspace import fresh_path, fresh_table_name, stable_path
 
 
 def stage_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +76,43 @@ def standardize_reports(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_snapshot(standardized, fresh_path(spark, "layoffs_standardized"))
 
 
+_STORES: dict[str, TableStore] = {}
+
+
+def staging_tables(spark: SparkSession, folder: str) -> TableStore:
+    """The store that holds the two staging tables of ``folder`` and nothing else."""
+    path = stable_path(spark, "layoffs_staging_tables", folder.rstrip("/"))
+    return _STORES.setdefault(path, TableStore(spark, path))
+
+
+def build_staging_tables(store: TableStore, raw: DataFrame) -> Version:
+    """Replace both staging tables in one step, then delete the files they had before.
+
+    ``layoffs_staging`` holds every row of ``raw``, ``layoffs_staging2`` one row per distinct report.
+    """
+    base = store.latest()
+    copy = store.write(raw.select(*REPORT_COLUMNS), "layoffs_staging")
+    distinct = store.write(dedup.deduplicate(store.open([copy], RAW_SCHEMA)), "layoffs_staging2")
+    version = store.commit(base, replace={"layoffs_staging": [copy], "layoffs_staging2": [distinct]})
+    store.sweep()
+    return version
+
+
+def rebuild_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Build both staging tables from the raw reports, rebuild them with the feed's reports added, and list them.
+
+    One row per staging table that exists afterwards: table_name and rows.  Raw and the tables of
+    other jobs stay as they are; a result still reading an earlier build must be finished before.
+    """
+    store = staging_tables(spark, folder)
+    raw = tables.read_reports(spark, folder)
+    build_staging_tables(store, raw)
+    records = dedup.deduplicate(tables.read_feed(spark, folder), ["feed_id"])
+    version = build_staging_tables(store, raw.unionByName(records.select(*REPORT_COLUMNS)))
+    found = [(name, store.read(name, RAW_SCHEMA, version).count()) for name in sorted(version.tables)]
+    return spark.createDataFrame(found, "table_name string, rows bigint")
+
+
 def export_and_reload_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean reports as a typed, headed CSV folder and load it back with declared types."""
     path = fresh_path(spark, "layoffs_extract_csv")
@@ -102,6 +140,17 @@ DELETE_SURPLUS_COPIES_SQL = (
     "SELECT DISTINCT company, location, industry, total_laid_off, percentage_laid_off, date, stage, country, "
     "funds_raised_millions FROM layoff_reports"
 )
+REBUILD_STAGING_TABLES_SQL = """
+WITH grown AS (
+  SELECT company, location, industry, total_laid_off, percentage_laid_off, date, stage, country, funds_raised_millions
+  FROM layoff_reports
+  UNION ALL
+  SELECT company, location, industry, total_laid_off, percentage_laid_off, date, stage, country, funds_raised_millions
+  FROM (SELECT DISTINCT ON (feed_id) * FROM report_feed)
+)
+SELECT 'layoffs_staging' AS table_name, COUNT(*) AS rows FROM grown
+UNION ALL SELECT 'layoffs_staging2', COUNT(*) FROM (SELECT DISTINCT * FROM grown)
+"""
 STANDARDIZE_REPORTS_SQL = with_clean_steps("SELECT * FROM standardized")
 EXPORT_AND_RELOAD_EXTRACT_SQL = with_clean_steps(
     """

@@ -77,3 +77,14 @@ def read_extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SC
 def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     """``df`` with ``change`` applied to every text column."""
     return df.select(*(change(F.col(c)).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes))
+
+
+# Reference SQL (DuckDB dialect): the extract of a view or table named clean.
+EXTRACT_FROM_CLEAN_SQL = """
+  SELECT company, location, industry, CAST(total_laid_off AS BIGINT) AS total_laid_off,
+         COALESCE(TRY_CAST(NULLIF(regexp_extract(percentage_laid_off,
+           '^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1), '') AS DOUBLE), 0.0)
+           AS percentage_laid_off,
+         date, stage, country, CAST(funds_raised_millions AS BIGINT) AS funds_raised_millions
+  FROM clean
+"""

@@ -171,6 +171,10 @@ class TableStore:
         valid = {f for folders in self.latest().tables.values() for f in folders}
         old = [f for f in self._written if f not in valid]
         for folder in old:
-            discard(self.spark, f"{self.path}/{folder}")
-        self._written = [f for f in self._written if f in valid]
+            self.drop(folder)
         return len(old)
+
+    def drop(self, folder: str) -> None:
+        """Delete a folder that this object wrote and that no version lists, or none in use."""
+        discard(self.spark, f"{self.path}/{folder}")
+        self._written.remove(folder)

@@ -36,12 +36,13 @@ from tidyframe.operators import aggregates as agg
 from tidyframe.operators import cleaning
 from tidyframe.plans import clean as cleaning_job
 from tidyframe.plans.dashboard import FRACTION_SUMS, panel_rows, panel_values
+from tidyframe.plans.feed import utc_date
 from tidyframe.plans.ledger import DEFAULT_BUCKETS, CleanLedger
 from tidyframe.schemas import CLEAN_SCHEMA, FEED_SCHEMA, REPORT_COLUMNS, REQUIRED_TEXT_COLUMNS
 from tidyframe.sources.extract import to_extract
 from tidyframe.sources.store import TableStore, Version
-from tidyframe.sources.tables import table_path
-from tidyframe.workspace import shared_root
+from tidyframe.sources.tables import table_path, write_snapshot
+from tidyframe.workspace import fresh_path, shared_root
 
 _FEED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
 _BATCH = "batch"
@@ -154,6 +155,32 @@ class FeedIngest(_Pipeline):
             records.unpersist()
 
 
+    def compact(self, file_bytes: int = 128 << 20) -> DataFrame:
+        """Merge the small files that batches left in ``staging`` into fewer of about ``file_bytes``.
+
+        Readers see the old or the new files; the old ones go at the end, so nothing may still be
+        reading them then.  Returns a row per month of arrival (UTC): received_month, records and
+        total_laid_off as read afterwards, and how many data files held the month's records before
+        and after (files_before, files_after).
+        """
+        before = self.store.latest()
+        files = write_snapshot(self._files_per_month(before, "files_before"), fresh_path(self.spark, "staging_files"))
+        after = self.store.compact("staging", TABLE_SCHEMAS["staging"], file_bytes)
+        if after.number > before.number:
+            self.store.sweep()
+        month = month_key(utc_date("received_at")).alias("received_month")
+        totals = self.store.read("staging", TABLE_SCHEMAS["staging"], after).groupBy(month).agg(
+            F.count("*").alias("records"), F.sum("total_laid_off").alias("total_laid_off")
+        )
+        return totals.join(files, "received_month").join(self._files_per_month(after, "files_after"), "received_month")
+
+    def _files_per_month(self, version: Version, name: str) -> DataFrame:
+        staging = self.store.read("staging", TABLE_SCHEMAS["staging"], version)
+        file = F.col("_metadata.file_path").alias("file")
+        held = staging.select(month_key(utc_date("received_at")).alias("received_month"), file).distinct()
+        return held.groupBy("received_month").agg(F.count("*").alias(name))
+
+
 class FeedRejections(_Pipeline):
     """Count the records that cleaning drops, by reason and event month.
 
