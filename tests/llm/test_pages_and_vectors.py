@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -25,6 +26,55 @@ def test_article_without_its_surroundings(spark):
     assert found == {1: article, 2: "", 3: "", 4: article}
 
 
+PARAGRAPH = "The committee met on Monday and agreed on a plan for the new bridge, which opens next year."
+NOISE = "<nav><a href='/'>Home</a></nav>{}<footer>All rights reserved by the site.</footer>"
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='content has-sidebar'><article>{}</article></div>",
+        "<div class='with-sidebar'><div class='entry-content'>{}</div></div>",
+        "<form id='page'><div class='header'>Site</div><article>{}</article></form>",
+        "<form><div class='main'>{}</div></form>",
+        "<div class='sidebar-layout'><main class='no-comments'>{}</main></div>",
+        "<body class='single-post sidebar'><div class='post'>{}</div></body>",
+    ],
+)
+def test_common_layouts_give_the_whole_article(around):
+    title, items = "<div class='post-header'><h1>A bridge</h1></div>", "<ul><li><a href='/a'>The plan</a></li><li>Two</li></ul>"
+    page = NOISE.format(around.format(f"{title}<p>{PARAGRAPH}</p>{items}<p>{PARAGRAPH}</p>"))
+    assert main_text.main_text(page) == f"A bridge\n{PARAGRAPH}\nThe plan\nTwo\n{PARAGRAPH}"
+
+
+def test_teasers_and_comments_marked_as_articles_are_left_out():
+    comment = f"<article class='comment'><p>{PARAGRAPH}</p></article>"
+    page = f"<article><p>{PARAGRAPH}</p></article><aside><article><p>{PARAGRAPH}</p></article></aside>{comment}"
+    page += f"<section id='comments'><article><p>{PARAGRAPH}</p></article></section>"
+    assert main_text.main_text(NOISE.format(page)) == PARAGRAPH
+
+
+def test_the_cut_keeps_short_lines_between_paragraphs():
+    page = NOISE.format(f"<div><p>{PARAGRAPH}</p><h2>Costs</h2><p>{PARAGRAPH}</p></div><div>Imprint</div>")
+    texts, scores, _ = main_text.read_blocks(page, main_text.Costs())
+    assert scores[texts.index("Costs")] < 0
+    assert main_text.main_text(page) == f"{PARAGRAPH}\nCosts\n{PARAGRAPH}"
+
+
+def test_very_long_pages_take_time_in_proportion():
+    def seconds(blocks):
+        page = "".join(f"<p>{'word ' * (k % 14)}</p>" for k in range(blocks))
+        started = time.process_time()
+        main_text.main_text(page)
+        return time.process_time() - started
+
+    assert seconds(100_000) < 25 * max(seconds(10_000), 0.05)
+
+
+def test_no_pages(spark):
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(2)
     for _ in range(60):

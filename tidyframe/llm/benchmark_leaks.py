@@ -28,6 +28,8 @@ from tidyframe.workspace import fresh_path
 ORDERED_SHARE = 0.6
 WEIGHT_SHARE = 0.5
 PIECE_WORDS = 64
+# Shorter benchmark items stand in ordinary text by chance, so no document is held to repeat them.
+LEAST_ITEM_WORDS = 8
 # Benchmark items whose words the tasks look for in one reading of the documents.
 _ITEMS_AT_ONCE = 20_000
 # Pieces that share a latent space, and its dimensions beyond one for each piece.
@@ -47,12 +49,14 @@ class Pieces:
 
 
 def cut_items(items: list[tuple[int, str | None, str | None]]) -> Pieces:
-    """Cut each (id, text, answer) into even pieces of at most ``PIECE_WORDS`` words."""
+    """Cut each (id, text, answer) into even pieces of at most ``PIECE_WORDS`` words; too short items give none."""
     texts, answers = (split_words(without_marks(pa.array([row[k] for row in items], pa.string()))) for k in (1, 2))
     terms, numbers = np.unique(np.concatenate([texts.hashes, answers.hashes]), return_inverse=True)
     found = Pieces([], [], [], terms)
     for row, (item, _, _) in enumerate(items):
         words = numbers[texts.bounds[row] : texts.bounds[row + 1]]
+        if len(words) < LEAST_ITEM_WORDS:
+            continue
         answer = numbers[len(texts.hashes) :][answers.bounds[row] : answers.bounds[row + 1]]
         for piece in np.array_split(words, max(-(-len(words) // PIECE_WORDS), 1)):
             if len(piece):
@@ -273,8 +277,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that repeat a benchmark item: doc_id, item_id, share (of a piece's words, in order).
 
     ``benchmark`` has item_id, text and perhaps answer.  Words are compared in lower case and
-    without punctuation marks.  Documents and items that are NULL or have no words match
-    nothing.  Rows with equal or NULL ids count one by one; other columns are ignored.
+    without punctuation marks.  Documents that are NULL or have no words match nothing, and
+    neither do items of fewer than ``LEAST_ITEM_WORDS`` words.  Rows with equal or NULL ids count one by one; other columns are ignored.
     """
     blocks = write_blocks(docs.select("doc_id", "text"))
     return leaked_rows(blocks, benchmark).select("doc_id", "item_id", "share")

@@ -33,6 +33,11 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTENT_ELEMENTS = frozenset(("article", "main"))
 _BOILERPLATE_ELEMENTS = frozenset("nav footer aside form menu dialog header fieldset".split())
+# What lies in these is never the article, even if it is marked up as one (a teaser, a reader's comment).
+_APART_ELEMENTS = frozenset("nav footer aside menu dialog".split())
+_APART_NAMES = frozenset("comment comments disqus related replies reply respond".split())
+# Class names such as has-sidebar or with-header tell what an element holds, not what it is.
+_HOLDS = ("has", "no", "with", "without")
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z]+")
 # Parts of class names, ids and roles that tell what an element is for.
@@ -54,6 +59,7 @@ class Costs:
     in_boilerplate: float = -8.0
     words: float = 0.07  # for each of the first 40 words
     links: float = -3.0  # times the share of characters in links
+    content_links: float = -1.0  # the same within content
     sentence: float = 0.5  # the block ends like a sentence
     copyright: float = -2.0
     neighbours: float = 0.5
@@ -66,21 +72,37 @@ class _Element:
     number: int
     in_content: bool
     in_boilerplate: bool
+    apart: bool
+
+
+def _roles(attributes: str) -> set[str]:
+    """The words in an element's class names, id and role that tell what it is for."""
+    names = "".join(f" {a}{b}{c}" for a, b, c in _ATTRIBUTE.findall(attributes)).lower().split()
+    parts = (_NAME_PARTS.findall(name) for name in names)
+    return {part for found in parts if found and found[0] not in _HOLDS for part in found}
 
 
 def _child(parent: _Element, name: str, attributes: str, number: int) -> _Element:
-    names = {part for m in _ATTRIBUTE.findall(attributes) for part in _NAME_PARTS.findall("".join(m).lower())}
-    content = name in _CONTENT_ELEMENTS or bool(names & _CONTENT_NAMES)
-    # An article's own header holds its title.
+    """An element within ``parent``: an article starts afresh, whatever surrounds it, unless it stands apart."""
+    roles = _roles(attributes)
+    apart = name in _APART_ELEMENTS or name != "body" and bool(roles & _APART_NAMES)
+    if name == "main" or name == "article" and not (parent.apart or apart):
+        return _Element(name, number, True, False, False)
+    content = bool(roles & _CONTENT_NAMES)
+    if parent.in_content:
+        # An article's own header holds its title.
+        roles.discard("header")
     boilerplate = name in _BOILERPLATE_ELEMENTS and not (name == "header" and parent.in_content)
-    boilerplate |= bool(names & _BOILERPLATE_NAMES) and name not in ("html", "body", "article", "main")
-    return _Element(name, number, parent.in_content or content, parent.in_boilerplate or boilerplate)
+    boilerplate |= bool(roles & _BOILERPLATE_NAMES) and name not in ("html", "body")
+    # Some sites put the whole page into one form.
+    around = parent.in_boilerplate and not (parent.name == "form" and content)
+    return _Element(name, number, parent.in_content or content, around or boilerplate, parent.apart or apart)
 
 
 def read_blocks(html: str, costs: Costs) -> tuple[list[str], list[float], list[int]]:
     """Text, content score and number of the parent element of every block, in page order."""
     texts, scores, parents = [], [], []
-    stack = [_Element("", 0, False, False)]
+    stack = [_Element("", 0, False, False, False)]
     parts: list[str] = []
     linked, in_link, at, number = 0, 0, 0, 0
 
@@ -90,7 +112,8 @@ def read_blocks(html: str, costs: Costs) -> tuple[list[str], list[float], list[i
         if text:
             element = stack[-1]
             score = costs.start + costs.in_content * element.in_content + costs.in_boilerplate * element.in_boilerplate
-            score += costs.words * min(text.count(" ") + 1, 40) + costs.links * min(linked / len(text), 1)
+            link_cost = costs.content_links if element.in_content else costs.links
+            score += costs.words * min(text.count(" ") + 1, 40) + link_cost * min(linked / len(text), 1)
             score += costs.sentence * (text[-1] in ".!?…:\"”»") + costs.copyright * ("©" in text)
             texts.append(text)
             scores.append(score)
@@ -158,31 +181,34 @@ def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> lis
             links[other].pop(node)
         links[node] = {}
     nodes = [k for k, known in enumerate(fixed) if not known]
-    excess = {k for k in nodes if supply[k] > 0}
-    while True:
-        before: dict[int, int | None] = dict.fromkeys(k for k in excess if supply[k] > 1e-9)
-        queue, end = deque(before), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, room in links[node].items():
-                if room > 1e-9 and other not in before:
-                    before[other] = node
-                    if supply[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            # What the source still reaches is on its side.
-            return [score > 0 if known else k in before for k, (score, known) in enumerate(zip(scores, fixed))]
-        path = [end]
-        while (node := before[path[-1]]) is not None:
-            path.append(node)
-        flow = min(supply[path[-1]], -supply[end], *(links[b][a] for a, b in zip(path, path[1:])))
-        supply[path[-1]] -= flow
-        supply[end] += flow
-        for a, b in zip(path, path[1:]):
-            links[b][a] -= flow
-            links[a][b] += flow
+    # Nodes on the source's side: they hold flow that no path leads to the sink any more.
+    full: set[int] = set()
+    for source in nodes:
+        while supply[source] > 1e-9 and source not in full:
+            before: dict[int, int | None] = {source: None}
+            queue, end = deque(before), None
+            while queue and end is None:
+                node = queue.popleft()
+                for other, room in links[node].items():
+                    if room > 1e-9 and other not in before and other not in full:
+                        before[other] = node
+                        if supply[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end is None:
+                full |= before.keys()
+                break
+            path = [end]
+            while (node := before[path[-1]]) is not None:
+                path.append(node)
+            flow = min(supply[source], -supply[end], *(links[b][a] for a, b in zip(path, path[1:])))
+            supply[source] -= flow
+            supply[end] += flow
+            for a, b in zip(path, path[1:]):
+                links[b][a] -= flow
+                links[a][b] += flow
+    return [score > 0 if known else k in full for k, (score, known) in enumerate(zip(scores, fixed))]
 
 
 def main_text(html: str, costs: Costs = Costs()) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 KINDS = ("email", "ip", "card", "phone")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
-_USER_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_USER_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -55,10 +55,11 @@ def pattern_spans(text: str) -> list[Span]:
     """Kind (its place in ``KINDS``), start and end of all that the patterns find, kind by kind."""
     found, done = [], 0
     for match in _AT_DOMAIN.finditer(text):
-        before = text[done : match.start()]
-        user = len(before) - len(before.rstrip(_USER_CHARACTERS))
-        if user:
-            found.append((0, match.start() - user, match.end()))
+        user = match.start()
+        while user > done and text[user - 1] in _USER_CHARACTERS:
+            user -= 1
+        if user < match.start():
+            found.append((0, user, match.end()))
             done = match.end()
     for match in _IP.finditer(text):
         if all(len(part) <= 3 and int(part) <= 255 for part in (p.lstrip("0") or "0" for p in match[0].split("."))):
@@ -96,7 +97,7 @@ def _mentions(text: str, spans: list[Span]) -> list[tuple[int, int, int, str, in
     found.sort(key=lambda m: (m[0], -m[2]))
     kept, end = [], 0
     certain = sorted((start, end) for _, start, end in spans)
-    starts = [c[0] for c in certain]
+    starts = np.array([c[0] for c in certain])
     for mention in found:
         if not mention[2]:
             near = int(np.searchsorted(starts, mention[1])) - 1

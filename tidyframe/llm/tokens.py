@@ -35,7 +35,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._cache_words = cache_words
         self._keys = pa.array([], pa.string())
         self._starts = np.zeros(1, np.int64)
