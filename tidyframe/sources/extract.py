@@ -71,7 +71,12 @@ def read_extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SC
         .option("enforceSchema", "false")
         .csv(path)
     )
-    return _texts(loaded, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+    return restore_marker(loaded)
+
+
+def restore_marker(df: DataFrame) -> DataFrame:
+    """Take the added backslash away from texts that look like the NULL marker."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
