@@ -33,6 +33,8 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTENT_ELEMENTS = frozenset(("article", "main"))
 _BOILERPLATE_ELEMENTS = frozenset("nav footer aside form menu dialog header fieldset".split())
+# Elements that hold one block each; such blocks belong together if one element holds them all.
+_BLOCK_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption".split())
 # What lies in these is never the article, even if it is marked up as one (a teaser, a reader's comment).
 _APART_ELEMENTS = frozenset("nav footer aside menu dialog".split())
 _APART_NAMES = frozenset("comment comments disqus related replies reply respond".split())
@@ -117,7 +119,7 @@ def read_blocks(html: str, costs: Costs) -> tuple[list[str], list[float], list[i
             score += costs.sentence * (text[-1] in ".!?…:\"”»") + costs.copyright * ("©" in text)
             texts.append(text)
             scores.append(score)
-            parents.append(stack[-2].number if element.name == "p" and len(stack) > 1 else element.number)
+            parents.append(stack[-2].number if element.name in _BLOCK_ELEMENTS and len(stack) > 1 else element.number)
         parts.clear()
         linked = 0
 
