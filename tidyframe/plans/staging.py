@@ -85,13 +85,14 @@ def staging_tables(spark: SparkSession, folder: str) -> TableStore:
     return _STORES.setdefault(path, TableStore(spark, path))
 
 
-def build_staging_tables(store: TableStore, raw: DataFrame) -> Version:
+def build_staging_tables(store: TableStore, raw: DataFrame, rows_per_file: int | None = None) -> Version:
     """Replace both staging tables in one step, then delete the files they had before.
 
     ``layoffs_staging`` holds every row of ``raw``, ``layoffs_staging2`` one row per distinct report.
+    ``rows_per_file`` caps the files of the copy, so that one large input file is read in parallel later.
     """
     base = store.latest()
-    copy = store.write(raw.select(*REPORT_COLUMNS), "layoffs_staging")
+    copy = store.write(raw.select(*REPORT_COLUMNS), "layoffs_staging", rows_per_file)
     distinct = store.write(dedup.deduplicate(store.open([copy], RAW_SCHEMA)), "layoffs_staging2")
     version = store.commit(base, replace={"layoffs_staging": [copy], "layoffs_staging2": [distinct]})
     store.sweep()
@@ -106,9 +107,11 @@ def rebuild_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = staging_tables(spark, folder)
     raw = tables.read_reports(spark, folder)
-    build_staging_tables(store, raw)
-    records = dedup.deduplicate(tables.read_feed(spark, folder), ["feed_id"])
-    version = build_staging_tables(store, raw.unionByName(records.select(*REPORT_COLUMNS)))
+    rows_per_file = tables.balanced_rows_per_file(raw)
+    build_staging_tables(store, raw, rows_per_file)
+    # A repeated delivery repeats the whole row, so whole rows tell records apart without a sort.
+    records = dedup.deduplicate(tables.read_feed(spark, folder))
+    version = build_staging_tables(store, raw.unionByName(records.select(*REPORT_COLUMNS)), rows_per_file)
     found = [(name, store.read(name, RAW_SCHEMA, version).count()) for name in sorted(version.tables)]
     return spark.createDataFrame(found, "table_name string, rows bigint")
 
