@@ -3,8 +3,8 @@
 A block is a Parquet row with the ids and texts of some megabytes of documents.  A
 job lists 64-bit names for parts of a block (phrases, windows of words); Spark
 deals the names out by value, each group compares all owners of a name, and every
-block gets one answer for each name it listed.  A name that a third of all documents
-hold still arrives as a few packed arrays, and names travel without their texts.
+block gets one answer for each name it listed.  A block lists a name once, with one owner,
+even if all its documents hold it, and names travel without their texts.
 """
 
 from __future__ import annotations
@@ -86,11 +86,25 @@ def group_count(blocks: DataFrame) -> int:
     return max(size // (5 * _GROUP_NAMES), 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def first_owners(names: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct names, ascending, the smallest owner of each, and for every given name its place among them."""
+    found, place = np.unique(names, return_inverse=True)
+    smallest = np.full(len(found), NO_ID)
+    np.minimum.at(smallest, place, owners)
+    return found, smallest, place
+
+
+def _group_of(names: np.ndarray, groups: int) -> np.ndarray:
+    return ((names >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+
+
 def deal_names(block: int, names: np.ndarray, owners: np.ndarray, groups: int) -> pa.RecordBatch:
-    """One row for each group that gets names of ``block``: group, block, names, owners."""
-    group = ((names >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
-    group, names, owners = group[order], names[order], owners[order]
+    """One row for each group that gets names of ``block``: group, block, names, owners.
+
+    ``names`` ascend and are distinct, so that a group gets a name once for each block, however
+    many documents there hold it.
+    """
+    group = _group_of(names, groups)
     first = np.flatnonzero(np.diff(group, prepend=-1))
     offsets = pa.array(np.append(first, len(group)) * 8, pa.int32()).buffers()[1]
     packed = [
@@ -130,14 +144,8 @@ def answer(dealt: DataFrame, question: Callable[[np.ndarray, np.ndarray, np.ndar
 
 
 def collect_answers(names: np.ndarray, groups: int, answers: pa.Table) -> np.ndarray:
-    """The answers for the names of a block, in the order in which ``deal_names`` got them."""
-    group = ((names >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
+    """The answers for the names of a block that ``deal_names`` got."""
     bits = dict(zip(answers["group"].to_pylist(), answers["answers"].to_pylist()))
-    found = np.zeros(len(names), bool)
-    present, counts = np.unique(group, return_counts=True)
-    at = 0
-    for key, count in zip(present.tolist(), counts.tolist()):
-        found[order[at : at + count]] = np.unpackbits(np.frombuffer(bits[key], np.uint8), count=count)
-        at += count
-    return found
+    present, counts = np.unique(_group_of(names, groups), return_counts=True)
+    found = [np.unpackbits(np.frombuffer(bits[k], np.uint8), count=n) for k, n in zip(present.tolist(), counts.tolist())]
+    return np.concatenate([np.zeros(0, np.uint8), *found]).astype(bool)

@@ -8,7 +8,9 @@ break comes at least every fourth word.  The phrase of words after a break is th
 passage's high-level symbol: documents that share none share no long passage.
 
 Spark first asks which phrases several documents hold, and then, only for windows
-that contain such a phrase, whether a document with a smaller id has the window.
+that contain such a phrase, whether a document with a smaller id has the window.  What
+the documents of one block share is settled there; blocks only tell each other which
+phrases they hold, and the smallest id that has a window.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from tidyframe.llm.blocks import (
     answer,
     collect_answers,
     deal_names,
+    first_owners,
     group_count,
     read_block,
     write_blocks,
@@ -81,8 +84,15 @@ class _Block:
         next_break = np.searchsorted(breaks, self.asked + _UNSETTLED)
         used, self.phrase_of = np.unique(next_break, return_inverse=True)
         phrase = window - _UNSETTLED - _LONGEST_SYMBOL + 1
-        self.phrases = runs_of_words(hashes, phrase, 2)[breaks[used]]
-        self.phrase_owners = self.owners[breaks[used]]
+        phrases, rows = runs_of_words(hashes, phrase, 2)[breaks[used]], owner[breaks[used]]
+        self.phrases, first_row, self.name_of = first_owners(phrases, rows)
+        self.shared_here = np.zeros(len(self.phrases), bool)
+        self.shared_here[self.name_of[rows > first_row[self.name_of]]] = True
+
+    def shared(self, groups: int, answers: pa.Table) -> np.ndarray:
+        """Which asked windows contain a phrase that several documents hold."""
+        held = self.shared_here | collect_answers(self.phrases, groups, answers)
+        return held[self.name_of][self.phrase_of]
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -103,19 +113,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         for batch in batches:
             for number, raw in zip(batch.column("block").to_pylist(), batch.column("docs")):
                 block = _Block(raw, window)
-                yield deal_names(number, block.phrases, block.phrase_owners, groups)
+                yield deal_names(number, block.phrases, np.full(len(block.phrases), number), groups)
 
     def windows(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs["docs"][0], window)
-        asked = collect_answers(block.phrases, groups, answers)[block.phrase_of]
-        owners = block.owners[block.asked[asked]]
-        return pa.Table.from_batches([deal_names(key[0].as_py(), block.hashes[asked], owners, groups)])
+        asked = block.shared(groups, answers)
+        names, owners, _ = first_owners(block.hashes[asked], block.owners[block.asked[asked]])
+        return pa.Table.from_batches([deal_names(key[0].as_py(), names, owners, groups)])
 
     def kept(docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs["docs"][0], window)
         early = pc.equal(answers["round"], 1)
-        found = collect_answers(block.phrases, groups, answers.filter(early))[block.phrase_of]
-        found[found] = collect_answers(block.hashes[found], groups, answers.filter(pc.invert(early)))
+        found = block.shared(groups, answers.filter(early))
+        owners = block.owners[block.asked[found]]
+        names, smallest, place = first_owners(block.hashes[found], owners)
+        elsewhere = collect_answers(names, groups, answers.filter(pc.invert(early)))
+        found[found] = elsewhere[place] | (owners > smallest[place])
         removed = _covered(block.starts[found[block.run_of]], window, len(block.words.hashes))
         lost = np.bincount(block.words.text_of[removed], minlength=len(block.ids))
         columns = [block.ids, join_words(block.words, ~removed), pa.array(block.words.counts), pa.array(lost)]
