@@ -2,14 +2,15 @@
 
 Sets of shingles are split again and again: a set goes to the nodes that it chooses by
 some of its minimum hashes, so that similar sets choose the same nodes.  A node that
-holds few sets compares them all; a larger one splits further.  Several runs from the
-root make it unlikely that a similar pair never meets.  The comparison within a node
+holds few sets compares them all; a larger one splits further.  Runs from the root are
+repeated until a similar pair meets as often as asked for.  The comparison within a node
 uses short sketches; what may be similar forms candidate groups, and the exact Jaccard
 similarity of every two sets of a group decides.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,16 +27,33 @@ from tidyframe.sources.tables import write_snapshot
 from tidyframe.workspace import fresh_path
 
 SIMILARITY = 0.8
-RUNS = 8
+# Share of the similar pairs that meet in some run, even if their nodes split as often as they can.
+RECALL = 0.98
 _HASHES = 64
 # A sketch is this much below the similarity of its sets in fewer than one case in ten thousand.
 _SKETCH_ERROR = 0.2
 _NODE_SETS = 256
 _LONGEST_PATH = 6
+# Share of the sets in a node that go on to two nodes instead of one.
+_TWICE = 0.25
 # Sets that are compared exactly at once: those of one or two parts of a candidate group.
 _PART_SETS = 256
 
 
+def runs_for(recall: float, similarity: float) -> int:
+    """How many runs from the root it takes for a share ``recall`` of the pairs with ``similarity`` to meet.
+
+    Two sets choose the same node with the probability of their similarity, so the pair
+    lives on from node to node as a branching process does.
+    """
+    meets = 1.0
+    for _ in range(_LONGEST_PATH - 1):
+        once = similarity * meets
+        meets = (1 - _TWICE) * once + _TWICE * (1 - (1 - once) ** 2)
+    missed = 1 - similarity * meets
+    return max(math.ceil(math.log(1 - recall) / math.log(missed)), 1) if missed > 0 else 1
+
+
 def _describe(blocks: DataFrame) -> DataFrame:
     """A row for each document: block, row, doc_id, name (of its shingle set), size, sketch and print.
 
@@ -85,7 +103,7 @@ def _choose(sets: DataFrame, runs: int) -> DataFrame:
             root = batch.column("node").null_count == batch.num_rows
             node = batch.column("node").fill_null(0).to_numpy().view(np.uint64)
             for turn in range(runs if root else 2):
-                goes = rows if root or turn == 0 else rows[mix(node, 31) % np.uint64(4) == 0]
+                goes = rows if root or turn == 0 else rows[mix(node, 31) % np.uint64(round(1 / _TWICE)) == 0]
                 place = mix(node[goes], 40 + turn)
                 hashes = sketches[goes, (place % np.uint64(_HASHES)).astype(np.int64)]
                 chosen = mix(place ^ hashes.astype(np.uint64), 32).view(np.int64)
@@ -208,7 +226,7 @@ def _exact_links(blocks: DataFrame, groups: DataFrame, similarity: float) -> Dat
     return met.groupBy("group", "low", "high").applyInArrow(compare, "name long, links long, other long")
 
 
-def similar_rows(blocks: DataFrame, similarity: float = SIMILARITY, runs: int = RUNS) -> DataFrame:
+def similar_rows(blocks: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """A row for each document in ``blocks``: block, row, doc_id, class_id, n_links and kept.
 
     ``kept`` is true for one document of each class, the first by id and then by place.
@@ -225,7 +243,7 @@ def similar_rows(blocks: DataFrame, similarity: float = SIMILARITY, runs: int =
         F.min(place).alias("first"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"), F.first("print").alias("print")
     )
     sets = written(sets, "shingle-sets")
-    groups = components(_candidate_links(sets.select("name", "sketch", "print"), similarity, runs))
+    groups = components(_candidate_links(sets.select("name", "sketch", "print"), similarity, runs_for(recall, similarity)))
     groups = written(groups.withColumnsRenamed({"node": "name", "component": "group"}), "candidate-groups")
     parts = F.ceil(F.count("*") / _PART_SETS).alias("parts")
     groups = groups.join(written(groups.groupBy("group").agg(parts), "group-parts"), "group")
@@ -249,21 +267,22 @@ def similar_rows(blocks: DataFrame, similarity: float = SIMILARITY, runs: int =
     return found.union(alone)
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, runs: int = RUNS) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Class of near duplicates of every document: doc_id, class_id, n_links.
 
     Two documents are linked if the Jaccard similarity of their sets of five-word shingles
     is at least ``similarity``; ``n_links`` counts the other documents that one is linked
-    with, and ``class_id`` is the smallest id within reach over links.  Words are compared
-    in lower case and without punctuation marks.  A text with fewer than five words has one
+    with, and ``class_id`` is the smallest id within reach over links.  Words are runs of
+    letters, combining marks and digits, in lower case.  At least a share ``recall`` of the
+    pairs is found, and every pair of equal sets.  A text with fewer than five words has one
     shingle, and one without words (or NULL) is linked with nothing.  Each of several rows
     with one id counts by itself; a NULL id takes part and counts as larger than all others.
     """
-    found = similar_rows(write_blocks(docs.select("doc_id", "text")), similarity, runs)
+    found = similar_rows(write_blocks(docs.select("doc_id", "text")), similarity, recall)
     return found.select("doc_id", "class_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, runs: int = RUNS) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """``docs`` with only the first document, by id, of each class of near duplicates."""
     blocks = write_blocks(docs)
-    return pick_rows(blocks, similar_rows(blocks, similarity, runs).where("kept"), docs.schema)
+    return pick_rows(blocks, similar_rows(blocks, similarity, recall).where("kept"), docs.schema)

@@ -1,7 +1,14 @@
-"""Sets of word shingles: five words in a row, in lower case and without ASCII punctuation."""
+"""Sets of word shingles: five words in a row, in lower case and without punctuation.
+
+A word is a run of letters, combining marks and digits; everything else separates words.
+"""
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,15 +18,39 @@ from tidyframe.llm.words import mix, runs_of_words, split_words, text_bytes
 SHINGLE_WORDS = 5
 _HASH_BITS = 40
 _PLAIN = np.arange(256, dtype=np.uint8)
-_PLAIN[[k for k in range(33, 127) if not chr(k).isalnum()]] = 32
+_PLAIN[[k for k in range(128) if not chr(k).isalnum()]] = 32
+
+
+@cache
+def _separators() -> np.ndarray:
+    """For each code point whether it is neither a letter, a combining mark nor a digit."""
+    kinds = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
+    group, kind = np.frombuffer(kinds.encode(), np.uint8).reshape(-1, 2).T
+    return ~np.isin(group, [ord("L"), ord("M")]) & ~((group == ord("N")) & (kind == ord("d")))
+
+
+def _blank_separators(data: np.ndarray) -> None:
+    """Put spaces in the place of separators beyond ASCII in UTF-8 bytes."""
+    lead = np.flatnonzero(data >= 0xC0)
+    first = data[lead]
+    size = 2 + (first >= 0xE0).astype(np.uint8) + (first >= 0xF0)
+    code = (first & (127 >> size)).astype(np.int32)
+    for k in range(1, 4):
+        more = np.flatnonzero(size > k)
+        code[more] = code[more] << 6 | data[lead[more] + k] & 63
+    found = _separators()[code]
+    lead, size = lead[found], size[found]
+    for k in range(4):
+        data[lead[size > k] + k] = 32
 
 
 def without_marks(texts: pa.Array) -> pa.Array:
-    """Texts in lower case, with a space for every ASCII punctuation mark."""
+    """Texts in lower case, with spaces for all that is neither a letter, a combining mark nor a digit."""
     texts = pc.utf8_lower(pc.fill_null(texts, ""))
     offsets, data = text_bytes(texts)
-    plain = pa.py_buffer(_PLAIN[data])
-    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), plain)
+    plain = _PLAIN[data]
+    _blank_separators(plain)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(plain))
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
