@@ -278,7 +278,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has item_id, text and perhaps answer.  Words are compared in lower case and
     without punctuation marks.  Documents that are NULL or have no words match nothing, and
-    neither do items of fewer than ``LEAST_ITEM_WORDS`` words.  Rows with equal or NULL ids count one by one; other columns are ignored.
+    neither do items of fewer than ``LEAST_ITEM_WORDS`` words.  Rows with equal or NULL ids count
+    one by one; other columns are ignored.
     """
     blocks = write_blocks(docs.select("doc_id", "text"))
     return leaked_rows(blocks, benchmark).select("doc_id", "item_id", "share")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyframe.llm import (
     benchmark_leaks,
+    benchmark_repeats,
     filter_audit,
     main_text,
     manifest,
@@ -61,9 +62,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near duplicates of each document, and how many documents it is linked with.
 
-    Columns: doc_id, class_id, n_links.
+    Columns: doc_id, class_id, links.
     """
-    return near_copies.near_duplicates(read_table(spark, folder, "documents"))
+    return near_copies.near_duplicates(read_table(spark, folder, "documents")).withColumnRenamed("n_links", "links")
 
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +110,15 @@ def benchmark_leak_report(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_leaks.find_leaks(docs, benchmark)
 
 
+def repeated_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat eight words or more of a benchmark item, and how much of it.
+
+    Columns: doc_id, item_id, item_words, repeated_words.
+    """
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return benchmark_repeats.find_repeated_items(docs, benchmark)
+
+
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of each embedding at a cosine of 0.9.
 
