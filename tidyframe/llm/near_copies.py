@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidyframe.llm.blocks import NO_ID, pick_rows, read_block, write_blocks
 from tidyframe.llm.components import components, local_components
 from tidyframe.llm.shingles import min_hashes, set_names, shingle_sets
-from tidyframe.llm.words import mix
+from tidyframe.llm.words import mix, slices
 from tidyframe.sources.tables import write_snapshot
 from tidyframe.workspace import fresh_path
 
@@ -36,6 +36,8 @@ _NODE_SETS = 256
 _LONGEST_PATH = 6
 # Share of the sets in a node that go on to two nodes instead of one.
 _TWICE = 0.25
+# Text that is split into shingles at once; hashes take many times its size.
+_TEXT_BYTES = 1 << 20
 # Sets that are compared exactly at once: those of one or two parts of a candidate group.
 _PART_SETS = 256
 
@@ -64,18 +66,19 @@ def _describe(blocks: DataFrame) -> DataFrame:
         for batch in batches:
             for number, raw in zip(batch.column("block").to_pylist(), batch.column("docs")):
                 ids, texts = read_block(raw)
-                shingles, bounds = shingle_sets(texts)
-                sketches = min_hashes(shingles, bounds, _HASHES)
-                columns = {
-                    "block": pa.array(np.full(len(ids), number)),
-                    "row": pa.array(np.arange(len(ids))),
-                    "doc_id": ids,
-                    "name": pa.array(set_names(shingles, bounds).view(np.int64)),
-                    "size": pa.array(np.diff(bounds)),
-                    "sketch": _packed(sketches),
-                    "print": _packed(sketches.astype(np.uint8)),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+                for at, end in slices(texts, _TEXT_BYTES):
+                    shingles, bounds = shingle_sets(texts.slice(at, end - at))
+                    sketches = min_hashes(shingles, bounds, _HASHES)
+                    columns = {
+                        "block": pa.array(np.full(end - at, number)),
+                        "row": pa.array(np.arange(at, end)),
+                        "doc_id": ids.slice(at, end - at),
+                        "name": pa.array(set_names(shingles, bounds).view(np.int64)),
+                        "size": pa.array(np.diff(bounds)),
+                        "sketch": _packed(sketches),
+                        "print": _packed(sketches.astype(np.uint8)),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
 
     columns = "block long, row long, doc_id long, name long, size long, sketch binary, print binary"
     return blocks.mapInArrow(describe, columns)

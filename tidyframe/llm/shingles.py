@@ -17,8 +17,7 @@ from tidyframe.llm.words import mix, runs_of_words, split_words, text_bytes
 
 SHINGLE_WORDS = 5
 _HASH_BITS = 40
-_PLAIN = np.arange(256, dtype=np.uint8)
-_PLAIN[[k for k in range(128) if not chr(k).isalnum()]] = 32
+_PLAIN = bytes(k if k > 127 or chr(k).isalnum() else 32 for k in range(256))
 
 
 @cache
@@ -26,7 +25,7 @@ def _separators() -> np.ndarray:
     """For each code point whether it is neither a letter, a combining mark nor a digit."""
     kinds = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
     group, kind = np.frombuffer(kinds.encode(), np.uint8).reshape(-1, 2).T
-    return ~np.isin(group, [ord("L"), ord("M")]) & ~((group == ord("N")) & (kind == ord("d")))
+    return (group != ord("L")) & (group != ord("M")) & ((group != ord("N")) | (kind != ord("d")))
 
 
 def _blank_separators(data: np.ndarray) -> None:
@@ -48,7 +47,7 @@ def without_marks(texts: pa.Array) -> pa.Array:
     """Texts in lower case, with spaces for all that is neither a letter, a combining mark nor a digit."""
     texts = pc.utf8_lower(pc.fill_null(texts, ""))
     offsets, data = text_bytes(texts)
-    plain = _PLAIN[data]
+    plain = np.frombuffer(bytearray(data).translate(_PLAIN), np.uint8)
     _blank_separators(plain)
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(plain))
 
