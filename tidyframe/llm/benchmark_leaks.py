@@ -3,9 +3,10 @@
 Benchmark items are cut into pieces.  Documents are read as overlapping passages, of which
 only the words that some piece holds matter.  Words weigh as much as they are rare in the
 corpus.  A randomised singular value decomposition of the weighted passages, summed up over
-all of them by Spark, gives a latent space in which passages and pieces are compared by
-cosine.  A candidate is a leak if the piece's words stand in it in the same order (longest
-common subsequence) and its informative words, or its answer, are there too.
+all of them by Spark, gives one latent space of few dimensions for all pieces, in which passages
+and pieces are compared by cosine.  Only the candidates found there are read word by word: one is
+a leak if the piece's words stand in it in the same order (longest common subsequence) and its
+informative words, and its answer if there is one, are there too.
 """
 
 from __future__ import annotations
@@ -27,15 +28,18 @@ from tidyframe.workspace import fresh_path
 # Share of a piece's words that a passage repeats in order, and of the weight of its words that it holds.
 ORDERED_SHARE = 0.6
 WEIGHT_SHARE = 0.5
+# Share of a piece that a passage must seem to hold in the latent space; less, since that space is only close.
+LATENT_SHARE = 0.4
+# Dimensions of the latent space, however many pieces and words there are.
+DIMENSIONS = 128
 PIECE_WORDS = 64
 # Shorter benchmark items stand in ordinary text by chance, so no document is held to repeat them.
 LEAST_ITEM_WORDS = 8
 # Benchmark items whose words the tasks look for in one reading of the documents.
 _ITEMS_AT_ONCE = 20_000
-# Pieces that share a latent space, and its dimensions beyond one for each piece.
-_SPACE_PIECES = 256
-_MORE_DIMENSIONS = 32
+# Passages whose vectors are added up at once, and pairs of a passage and a piece that are compared at once.
 _PASSAGES_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 1 << 22
 
 
 @dataclass
@@ -152,41 +156,58 @@ def _passages(blocks: DataFrame, pieces: Pieces, weights: np.ndarray) -> DataFra
     return blocks.mapInArrow(read, "block long, row long, doc_id long, words binary")
 
 
-class _Space:
-    """Weighted passages and pieces over the terms that ``pieces`` (numbers of pieces) hold."""
+def _word_lists(batch: pa.RecordBatch, at_once: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    raw = batch.column("words").to_pylist()
+    for at in range(0, len(raw), at_once):
+        yield at, [np.frombuffer(words, np.int32) for words in raw[at : at + at_once]]
 
-    def __init__(self, source: Pieces, pieces: range, weights: np.ndarray):
-        self.terms = np.unique(np.concatenate([source.words[k] for k in pieces]))
-        self.column = np.full(len(source.terms) + 1, len(self.terms))
-        self.column[self.terms] = np.arange(len(self.terms))
-        self.weights = weights[self.terms].astype(np.float32)
-        self.pieces = self.rows([source.words[k] for k in pieces])
 
-    def rows(self, texts: list[np.ndarray]) -> np.ndarray:
-        """A row for each text, with the weight of every term that it holds."""
-        found = np.zeros((len(texts), len(self.terms) + 1), np.float32)
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        found[owner, self.column[np.concatenate([np.zeros(0, np.int64), *texts])]] = 1
-        return found[:, :-1] * self.weights
+def _held_terms(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text's position and a term that it holds, once, in ascending order."""
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    terms = np.concatenate([np.zeros(0, np.int64), *texts])
+    width = int(terms.max(initial=0)) + 1
+    return np.divmod(np.unique((owner * width + terms)[terms >= 0]), width)
 
 
-def _word_lists(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
-    raw = batch.column("words").to_pylist()
-    for at in range(0, len(raw), _PASSAGES_AT_ONCE):
-        yield at, [np.frombuffer(words, np.int32) for words in raw[at : at + _PASSAGES_AT_ONCE]]
+def _sum_groups(groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of ``groups``, which ascend, and the sum of the rows of each."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    return groups[starts], np.add.reduceat(rows, starts) if len(starts) else rows
+
+
+def latent_vectors(texts: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """A vector for each text: the sum of the ``places`` of the terms that it holds."""
+    owner, terms = _held_terms(texts)
+    found = np.zeros((len(texts), places.shape[1]), np.float32)
+    at, sums = _sum_groups(owner, places[terms])
+    found[at] = sums
+    return found
+
+
+def _multiply(texts: list[np.ndarray], weights: np.ndarray, random: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms of ``texts`` and their rows in M'M ``random``, where M has a row of length 1 for each text."""
+    owner, terms = _held_terms(texts)
+    squares = np.bincount(owner, weights[terms] ** 2, len(texts))
+    seen = latent_vectors(texts, weights[:, None] * random) / np.maximum(squares, 1e-9)[:, None].astype(np.float32)
+    order = np.argsort(terms, kind="stable")
+    return _sum_groups(terms[order], seen[owner[order]] * weights[terms[order], None])
+
 
+def latent_axes(passages: DataFrame, pieces: Pieces, weights: np.ndarray, dimensions: int) -> np.ndarray:
+    """Orthogonal axes (columns) over all terms that span passages and pieces best, by randomised decomposition."""
+    shape = (len(weights), min(dimensions, len(weights)))
 
-def _latent_axes(passages: DataFrame, space: _Space) -> np.ndarray:
-    """Orthogonal axes (columns) that span the passages and the pieces best, by randomised decomposition."""
-    dimensions = min(len(space.pieces) + _MORE_DIMENSIONS, len(space.terms))
-    random = np.random.default_rng(3).standard_normal((len(space.terms), dimensions)).astype(np.float32)
+    def directions() -> np.ndarray:
+        # The same in every task, so that they need not be sent.
+        return np.random.default_rng(3).standard_normal(shape, np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(random)
+        total, random = np.zeros(shape, np.float32), directions()
         for batch in batches:
-            for _, texts in _word_lists(batch):
-                rows = space.rows(texts)
-                total += rows.T @ (rows @ random)
+            for _, texts in _word_lists(batch, _PASSAGES_AT_ONCE):
+                terms, sums = _multiply(texts, weights, random)
+                total[terms] += sums
         some = np.flatnonzero(total.any(axis=1))
         sums = pa.array([row.tobytes() for row in total[some]], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(some), sums], ["term", "sums"])
@@ -196,14 +217,15 @@ def _latent_axes(passages: DataFrame, space: _Space) -> np.ndarray:
         return pa.table({"term": table["term"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     columns = "term long, sums binary"
-    product = np.zeros(random.shape)
+    seen, own = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
     for term, sums in passages.select("words").mapInArrow(multiply, columns).groupBy("term").applyInArrow(add, columns).collect():
-        product[term] = np.frombuffer(sums, np.float32)
+        seen[term] = np.frombuffer(sums, np.float32)
+    terms, sums = _multiply(pieces.words, weights, directions())
+    own[terms] = sums
     # Pieces weigh as much as the passages together, so that one that leaked once is not lost among frequent ones.
-    scale = max(np.linalg.norm(product), 1.0)
-    product = np.column_stack([product, scale * space.pieces.T / np.linalg.norm(space.pieces)])
+    product = seen / max(np.linalg.norm(seen), 1e-9) + own / np.linalg.norm(own)
     axes, widths, _ = np.linalg.svd(product, full_matrices=False)
-    return axes[:, : min(dimensions, int((widths > 1e-6 * widths[0]).sum()))].astype(np.float32)
+    return axes[:, widths > 1e-6 * widths[0]]
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -219,33 +241,41 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _leaks(passages: DataFrame, source: Pieces, pieces: range, weights: np.ndarray) -> DataFrame:
-    """Passages that repeat one of ``pieces``: block, row, doc_id, item_id, share."""
-    space = _Space(source, pieces, weights)
-    axes = _latent_axes(passages, space)
-    latent = space.pieces @ axes
-    norms = np.linalg.norm(space.pieces, axis=1)
+def candidate_pairs(texts: list[np.ndarray], places: np.ndarray, latent: np.ndarray) -> np.ndarray:
+    """Pairs (text, piece) close enough in the latent space; ``latent`` holds the vectors of the pieces."""
+    found = latent_vectors(texts, places)
+    lengths, norms = np.linalg.norm(found, axis=1)[:, None], np.linalg.norm(latent, axis=1)
+    cosine = found @ latent.T / np.maximum(lengths * norms, 1e-9)
+    # A passage is longer than a piece, so the least cosine falls with its length.
+    return np.argwhere(cosine * lengths >= LATENT_SHARE * norms)
+
+
+def _leaks(passages: DataFrame, pieces: Pieces, weights: np.ndarray, dimensions: int) -> DataFrame:
+    """Passages that repeat a piece: block, row, doc_id, item_id, share."""
+    weights = weights.astype(np.float32)
+    places = weights[:, None] * latent_axes(passages, pieces, weights, dimensions)
+    latent = latent_vectors(pieces.words, places)
+    at_once = min(max(_PAIRS_AT_ONCE // len(latent), 1), _PASSAGES_AT_ONCE)
+
+    def repeated_share(piece: int, passage: np.ndarray) -> float:
+        """Share of the piece's words that the passage repeats in order, or 0 if it is no leak."""
+        words, answer = pieces.words[piece], pieces.answers[piece]
+        own = np.unique(words)
+        held = own[np.isin(own, passage)]
+        if (weights[held] ** 2).sum() < WEIGHT_SHARE * (weights[own] ** 2).sum():
+            return 0.0
+        share = common_subsequence(words, passage) / len(words)
+        return share if share >= ORDERED_SHARE and common_subsequence(answer, passage) == len(answer) else 0.0
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, items, shares = [], [], []
-            for at, texts in _word_lists(batch):
-                weighted = space.rows(texts)
-                found = weighted @ axes
-                lengths = np.linalg.norm(found, axis=1)[:, None]
-                cosine = found @ latent.T / np.maximum(lengths * np.linalg.norm(latent, axis=1), 1e-9)
-                # A passage is longer than a piece, so the least cosine falls with its length.
-                for passage, piece in np.argwhere(cosine * lengths >= 0.9 * WEIGHT_SHARE * norms).tolist():
-                    words = source.words[pieces[piece]]
-                    share = common_subsequence(words, texts[passage]) / len(words)
-                    if share < ORDERED_SHARE or weighted[passage] @ space.pieces[piece] < WEIGHT_SHARE * norms[piece] ** 2:
-                        continue
-                    answer = source.answers[pieces[piece]]
-                    if common_subsequence(answer, texts[passage]) < len(answer):
-                        continue
-                    rows.append(at + passage)
-                    items.append(source.items[pieces[piece]])
-                    shares.append(share)
+            for at, texts in _word_lists(batch, at_once):
+                for passage, piece in candidate_pairs(texts, places, latent).tolist():
+                    if share := repeated_share(piece, texts[passage]):
+                        rows.append(at + passage)
+                        items.append(pieces.items[piece])
+                        shares.append(share)
             place = batch.select(["block", "row", "doc_id"]).take(pa.array(rows, pa.int64()))
             found = [*place.columns, pa.array(items, pa.int64()), pa.array(shares, pa.float64())]
             yield pa.RecordBatch.from_arrays(found, ["block", "row", "doc_id", "item_id", "share"])
@@ -253,7 +283,7 @@ def _leaks(passages: DataFrame, source: Pieces, pieces: range, weights: np.ndarr
     return passages.mapInArrow(search, "block long, row long, doc_id long, item_id long, share double")
 
 
-def leaked_rows(blocks: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaked_rows(blocks: DataFrame, benchmark: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Documents in ``blocks`` that repeat an item of ``benchmark``: block, row, doc_id, item_id, share."""
     spark = blocks.sparkSession
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
@@ -267,22 +297,21 @@ def leaked_rows(blocks: DataFrame, benchmark: DataFrame) -> DataFrame:
             continue
         weights = _term_weights(blocks, pieces.terms)
         passages = write_snapshot(_passages(blocks, pieces, weights), fresh_path(spark, "heavy-passages"))
-        for first in range(0, len(pieces.words), _SPACE_PIECES):
-            some = range(first, min(first + _SPACE_PIECES, len(pieces.words)))
-            found = found.union(_leaks(passages, pieces, some, weights))
+        found = found.union(_leaks(passages, pieces, weights, dimensions))
     return found.groupBy("block", "row", "doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Documents that repeat a benchmark item: doc_id, item_id, share (of a piece's words, in order).
 
     ``benchmark`` has item_id, text and perhaps answer.  Words are compared in lower case and
     without punctuation marks.  Documents that are NULL or have no words match nothing, and
-    neither do items of fewer than ``LEAST_ITEM_WORDS`` words.  Rows with equal or NULL ids count
+    neither do items of fewer than ``LEAST_ITEM_WORDS`` words.  More ``dimensions`` lose fewer leaks
+    that repeat hardly enough of an item, at the cost of longer vectors.  Rows with equal or NULL ids count
     one by one; other columns are ignored.
     """
     blocks = write_blocks(docs.select("doc_id", "text"))
-    return leaked_rows(blocks, benchmark).select("doc_id", "item_id", "share")
+    return leaked_rows(blocks, benchmark, dimensions).select("doc_id", "item_id", "share")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
