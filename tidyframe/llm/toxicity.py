@@ -32,7 +32,8 @@ IDENTITY_TERMS = (
 )
 _PREFIXES = (4, 5)
 _SLOTS = 1 << 20
-MOST_FEATURES = 512
+# Features with a weight of their own; four times as many give the same held-out recall.
+FEATURES = 512
 TOXIC_SCORE = 0.5
 
 
@@ -83,11 +84,13 @@ def fit_toxicity(
     terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     swap_penalty: float = 100.0,
     rows: int = TRAINING_ROWS,
+    features: int = FEATURES,
 ) -> ToxicityModel:
     """Fit on at most ``rows`` labelled texts that are not held out.
 
-    Tasks count how many toxic and other texts have each feature; of the few features that
-    matter, the driver then receives those of each text in the bounded sample.  Without
+    Tasks count how many toxic and other texts have each feature.  The ``features`` that tell
+    them apart most surely, and those of the group names in ``terms``, get a weight; the driver
+    receives only these, for each text in the bounded sample.  Without
     labelled rows, or with one class only, every text gets the share of toxic rows (a half
     if there are none).
     """
@@ -118,7 +121,7 @@ def fit_toxicity(
     surprise[(with_any < 2) | (np.arange(_SLOTS + 1) == _SLOTS)] = 0
     groups = [[np.unique(text_features(pa.array([term]))[1]) for term in group] for group in terms]
     named = np.unique(np.concatenate([np.zeros(0, np.int64), *(s for group in groups for s in group)]))
-    best = np.argsort(-np.abs(surprise), kind="stable")[:MOST_FEATURES]
+    best = np.argsort(-np.abs(surprise), kind="stable")[:features]
     chosen = np.union1d(best[np.abs(surprise[best]) > 3], named[with_any[named] > 0])
     place = np.zeros(_SLOTS, np.int32)
     place[chosen] = np.arange(1, len(chosen) + 1)
