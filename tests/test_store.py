@@ -98,6 +98,28 @@ def test_withdrawn_reports_leave_as_if_never_taken_in(spark, scratch):
     assert as_bag(ledger.clean_rows().collect()) == as_bag(before.collect())
 
 
+def test_compaction_keeps_the_clean_rows_and_forgets_those_taken_back(spark, scratch):
+    ledger = CleanLedger(TableStore(spark, f"{scratch}/ledger"), buckets=2)
+    stay = [_report("Q", None, 5), _report("Q", None, 5, country="Norway."), _report("Q", "Retail", 6), _report("Q", "Media", 7)]
+    stay += [_report("Y", "Art", 2), _report("Y", "Art", 2, country="Norway."), _report("Z", None, 9), _report(None, "Art", 4)]
+    gone = [_report("Y", "Art", 2, country="Norway.."), _report("Q", "Aero", 1)]
+    assert ledger.compact().number == 0
+    for part in (stay[:2], stay[2:3], stay[3:6] + gone, stay[6:]):
+        ledger.take_in(spark.createDataFrame(part, RAW_SCHEMA))
+    ledger.take_out(spark.createDataFrame(gone, RAW_SCHEMA))
+    before, want = ledger.clean_rows(), as_bag(clean.clean(spark.createDataFrame(stay, RAW_SCHEMA)).collect())
+    version = ledger.compact()
+    assert set(version.tables) == {"reports", "settled", "filled", "waiting", "donors"}
+    assert all(len(folders) == 1 for folders in version.tables.values())
+    assert as_bag(ledger.clean_rows().collect()) == as_bag(before.collect()) == want
+    assert ledger.store.read("settled", RAW_SCHEMA).count() + ledger.store.read("filled", RAW_SCHEMA).count() == sum(want.values())
+    assert ledger.compact() == version
+    # A company without a donor gets one, another gets a smaller one.
+    late = [_report("Z", "Media", 3), _report("Q", "Aero", 1)]
+    ledger.take_in(spark.createDataFrame(late, RAW_SCHEMA))
+    assert as_bag(ledger.clean_rows().collect()) == as_bag(clean.clean(spark.createDataFrame(stay + late, RAW_SCHEMA)).collect())
+
+
 class _Stopped(Exception):
     pass
 

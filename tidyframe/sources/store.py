@@ -135,9 +135,10 @@ class TableStore:
     ) -> Version:
         """Rewrite the small files of ``table`` into fewer of about ``file_bytes``, and publish them in one step.
 
-        Folders whose files have half that size on average stay as they are.  Every other file goes
-        whole into one new file, so no group of rows is spread over more files than before.  With
-        ``combine`` all rows are rewritten through that function instead.
+        Folders whose files have half that size on average stay as they are, and folders without rows
+        leave the list.  Every other file goes whole into one new file, so no group of rows is spread
+        over more files than before.  With ``combine`` all rows are rewritten through that function
+        instead.
         """
         base = self.latest()
         folders = base.tables.get(table, [])
@@ -155,7 +156,8 @@ class TableStore:
         plan = files.where(F.col("folder").isin(chosen)).select("file", target.alias("target"))
         count = plan.agg(F.count_distinct("target"), F.count("*")).first()
         if count[1] <= count[0]:
-            return base
+            filled = [f for f in folders if f in means]
+            return self.commit(base, replace={table: filled}) if len(filled) < len(folders) else base
         rows = self.open(chosen, schema)
         columns = rows.columns
         rows = rows.withColumn("_tf_file", F.col("_metadata.file_path")).join(plan, F.col("_tf_file") == plan["file"])
