@@ -18,6 +18,21 @@ def test_fill_keeps_rows_and_values(spark):
     )
 
 
+def test_fill_leaves_rows_with_a_value_where_they_are(spark):
+    rows = [("A", "x" if k % 10 else None) for k in range(400)]
+    df = spark.createDataFrame(rows, "company string, industry string").repartition(4)
+    df = df.withColumn("place", F.spark_partition_id()).localCheckpoint()
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        filled = cleaning.fill_from_peers(df, "company", "industry").withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(filled) == 400 and {r.industry for r in filled} == {"x"}
+    assert sum(r.place == r.now for r in filled) >= 360
+
+
 def test_fill_on_empty_input(spark):
     df = spark.createDataFrame([], "company string, industry string")
     assert cleaning.fill_from_peers(df, "company", "industry").count() == 0

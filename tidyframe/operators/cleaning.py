@@ -58,20 +58,15 @@ def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
 
     Donors are aggregated to one row per key before the join (a literal
     self-join would multiply rows), with a partial aggregate in every task so
-    a huge key collapses before the shuffle.  The input is scanned once:
-    adaptive execution broadcasts the donor table when its measured size is
-    small and otherwise sort-merge joins, splitting a skewed key.
+    a huge key collapses before the shuffle.  Only rows that lack a value are
+    dealt out by key; all others stay where they are, however many share a key.
     """
     donor = f"_tf_donor_{col}"
     donor_key = f"_tf_donor_{key}"
-    donors = (
-        df.where(F.col(key).isNotNull() & F.col(col).isNotNull())
-        .groupBy(F.col(key).alias(donor_key))
-        .agg(F.min(col).alias(donor))
-    )
-    return df.join(donors, F.col(key) == F.col(donor_key), "left").select(
-        *[F.coalesce(F.col(c), F.col(donor)).alias(c) if c == col else F.col(c) for c in df.columns]
-    )
+    given, missing = df.where(F.col(col).isNotNull()), df.where(F.col(col).isNull())
+    donors = given.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(donor_key)).agg(F.min(col).alias(donor))
+    filled = missing.join(donors, F.col(key) == F.col(donor_key), "left")
+    return given.unionByName(filled.select(*[F.col(donor).alias(c) if c == col else F.col(c) for c in df.columns]))
 
 
 def canonicalize(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
