@@ -138,6 +138,14 @@ def test_words_that_share_a_hash_keep_ids_of_their_own(spark):
     assert cells == {1: {ids["ab"]: 2, ids["cd"]: 1, ids["efg"]: 1}, 2: {ids["cd"]: 1}, 3: {}}
 
 
+def test_a_file_holds_few_shards(spark, monkeypatch):
+    monkeypatch.setattr(term_matrix, "SHARD_BYTES", 10)
+    docs = spark.createDataFrame([(k, f"word{k} again") for k in range(9)], "doc_id long, text string").coalesce(1)
+    matrix = term_matrix.build_term_matrix(docs, ["doc_id"])
+    assert matrix.shards.count() == 9 and len(matrix.shards.inputFiles()) == 3
+    assert _rows(term_matrix.count_terms(matrix)) == [(k, 2, 2) for k in range(9)]
+
+
 def _h(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 

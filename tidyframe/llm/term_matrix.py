@@ -28,6 +28,8 @@ from tidyframe.sources.tables import write_snapshot
 from tidyframe.workspace import fresh_path
 
 SHARD_BYTES = 8 << 20
+# Parquet holds some rows of a file in memory at once, and a shard is a row of several megabytes.
+SHARDS_PER_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def build_term_matrix(
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    local = write_snapshot(_local_shards(docs, keep), fresh_path(spark, "term-shards"))
+    local = write_snapshot(_local_shards(docs, keep), fresh_path(spark, "term-shards"), rows_per_file=SHARDS_PER_FILE)
     word = F.col("word")
     found = local.select(F.explode("words").alias("word")).select(first_id(word).alias("word_id"), "word").distinct()
     found = write_snapshot(found, fresh_path(spark, "term-dictionary"))
