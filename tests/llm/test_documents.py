@@ -342,6 +342,17 @@ def test_classifiers_on_held_out_documents(spark):
     assert abs(plain - swapped) < 0.1 and plain < 0.5
 
 
+def test_quality_learns_from_every_label(spark):
+    """Of many documents made up for the test, the only good one comes last by the hash of its id."""
+    ids = spark.range(26_000).withColumnRenamed("id", "doc_id")
+    last = ids.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    good = F.col("doc_id") == last
+    docs = ids.select("doc_id", F.when(good, "some plain words").otherwise("junk%$ junk%$").alias("text"))
+    ranking = quality.fit_quality(docs, ids.select("doc_id", good.cast("int").alias("quality")))
+    plain, junk = ranking.score(pa.array(["some plain words", "junk%$ junk%$"]))
+    assert plain > quality.PASSING_SCORE and plain > junk + 0.1
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     benchmark = spark.createDataFrame([(1, "some text")], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
