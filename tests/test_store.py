@@ -225,6 +225,16 @@ def test_compaction_keeps_rows_and_open_readers(spark, scratch):
     assert found == [("2023-01", 2, 3, 2, 1), ("2023-02", 1, 4, 1, 1)]
 
 
+def test_compaction_reads_each_new_file_in_a_task_of_its_own(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    folders = [store.write(spark.range(k, k + 1).coalesce(1), "t") for k in range(24)]
+    base = store.commit(store.latest(), add={"t": folders})
+    size = store.file_sizes("t", "id long", base).agg(F.max("bytes")).first()[0]
+    after = store.compact("t", "id long", file_bytes=2 * size + 1)
+    files = store.file_sizes("t", "id long", after).count()
+    assert 8 <= files <= 12 and sorted(r.id for r in store.read("t", "id long").collect()) == list(range(24))
+
+
 def test_large_fractions_are_summed_exactly(spark):
     values = [("a", 2e12), ("a", 0.5), ("b", 0.1), ("b", 0.2), ("c", 1e30), ("c", 1.0), ("d", -3e15), ("d", 3e15), ("d", 0.25), ("e", None)]
     rows = spark.createDataFrame(values, "k string, x double").groupBy("k").agg(dashboard.exact_fraction_sum("x").alias("s"))

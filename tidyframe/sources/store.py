@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from tidyframe.workspace import discard, own_path
 
 _VERSIONS = "_versions"
+# New files that a compaction writes at the same time.
+_FILES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -153,16 +156,18 @@ class TableStore:
         # The list of files is small: a running size over it numbers the new files.
         before = Window.orderBy("folder", "file").rowsBetween(Window.unboundedPreceding, -1)
         target = F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / file_bytes)
-        plan = files.where(F.col("folder").isin(chosen)).select("file", target.alias("target"))
+        plan = files.where(F.col("folder").isin(chosen)).select("folder", "file", target.alias("target"))
         count = plan.agg(F.count_distinct("target"), F.count("*")).first()
         if count[1] <= count[0]:
             filled = [f for f in folders if f in means]
             return self.commit(base, replace={table: filled}) if len(filled) < len(folders) else base
-        rows = self.open(chosen, schema)
-        columns = rows.columns
-        rows = rows.withColumn("_tf_file", F.col("_metadata.file_path")).join(plan, F.col("_tf_file") == plan["file"])
-        merged = self.write(rows.repartition(count[0], "target").select(*columns), table)
-        return self.commit(base, replace={table: [*large, merged]})
+        # Each new file is one task that reads its old files straight from the folder, without a shuffle.
+        sources: dict[int, list[str]] = {}
+        for row in plan.collect():
+            sources.setdefault(row["target"], []).append(f"{row['folder']}/{row['file'].rsplit('/', 1)[1]}")
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            merged = list(pool.map(lambda files: self.write(self.open(files, schema).coalesce(1), table), sources.values()))
+        return self.commit(base, replace={table: [*large, *merged]})
 
     def sweep(self) -> int:
         """Delete files that this object wrote and the latest version does not list; returns how many folders went.
