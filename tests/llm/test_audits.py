@@ -146,6 +146,14 @@ def test_a_file_holds_few_shards(spark, monkeypatch):
     assert _rows(term_matrix.count_terms(matrix)) == [(k, 2, 2) for k in range(9)]
 
 
+def test_a_shard_holds_at_most_four_megabytes_of_text(spark):
+    megabyte = F.repeat(F.lit("abc "), F.lit(1 << 18))
+    docs = spark.range(9).coalesce(1).select(F.col("id").alias("doc_id"), megabyte.alias("text"))
+    matrix = term_matrix.build_term_matrix(docs, ["doc_id"])
+    assert max(len(shard["rows"]) for shard in matrix.shards.select("rows").collect()) <= 4
+    assert _rows(term_matrix.count_terms(matrix)) == [(k, 1 << 18, 1) for k in range(9)]
+
+
 def _h(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 

@@ -27,7 +27,7 @@ from tidyframe.llm.words import bound_batches, find_words, small_batches
 from tidyframe.sources.tables import write_snapshot
 from tidyframe.workspace import fresh_path
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # Parquet holds some rows of a file in memory at once, and a shard is a row of several megabytes.
 SHARDS_PER_FILE = 4
 
