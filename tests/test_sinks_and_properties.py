@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.reference import as_bag
+from tidyframe import workspace
 from tidyframe.operators import cleaning
 from tidyframe.plans import analysis, audits, clean, feed, staging
 from tidyframe.sources.tables import read_feed, read_reports
@@ -85,3 +86,27 @@ def test_sorted_outputs(spark, small_folder):
     assert ranked == sorted(ranked)
     missing = [r.industry for r in audits.rows_missing_industry(spark, small_folder).collect()]
     assert missing == sorted(missing, key=lambda v: (v is not None, v))
+
+
+def test_shuffles_of_a_large_table_start_with_more_partitions(spark, small_folder, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    # No partition is small enough to be merged.
+    merging = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    before = {name: spark.conf.get(name) for name in merging}
+    monkeypatch.setattr(workspace, "_BYTES_PER_PARTITION", 1000)
+    try:
+        for name, value in merging.items():
+            spark.conf.set(name, value)
+        reports = clean.deduplicated_reports(spark, small_folder)
+        wanted = int(spark.conf.get(setting))
+        assert wanted > 8 and reports.rdd.getNumPartitions() == wanted
+        monkeypatch.setattr(workspace, "_BYTES_PER_PARTITION", 1 << 40)
+        read_reports(spark, small_folder)
+        assert int(spark.conf.get(setting)) == wanted
+    finally:
+        spark.conf.unset(setting)
+        for name, value in before.items():
+            spark.conf.set(name, value)

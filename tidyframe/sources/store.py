@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidyframe.workspace import discard, own_path
+from tidyframe.workspace import discard, own_path, spread_shuffles
 
 _VERSIONS = "_versions"
 # New files that a compaction writes at the same time.
@@ -78,7 +78,9 @@ class TableStore:
         """Read some folders of files, published or not."""
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        paths = [f"{self.path}/{f}" for f in folders]
+        spread_shuffles(self.spark, *paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def write(self, df: DataFrame, table: str, rows_per_file: int | None = None) -> str:
         """Write ``df`` to new files for ``table``, visible once committed; returns their folder."""
