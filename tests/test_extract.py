@@ -49,3 +49,11 @@ def test_typing_reads_percentages_permissively(spark):
     typed = extract.to_extract(spark.createDataFrame(rows, CLEAN_SCHEMA))
     assert typed.schema == EXTRACT_SCHEMA
     assert [r.percentage_laid_off for r in typed.collect()] == [1.0, 0.05, 0.75, 1.0]
+
+
+def test_an_extract_file_holds_a_bounded_number_of_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(extract, "RECORDS_PER_FILE", 2)
+    rows = spark.range(5).coalesce(1)
+    extract.write_extract(rows, f"{scratch}/extract")
+    found = extract.read_extract(spark, f"{scratch}/extract", rows.schema)
+    assert len(found.inputFiles()) == 3 and sorted(r[0] for r in found.collect()) == list(range(5))

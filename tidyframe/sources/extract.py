@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
 }
+# Values may span lines, so one task reads a whole file; about 100 MB of text.
+RECORDS_PER_FILE = 1_000_000
 
 
 def to_extract(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +56,8 @@ def write_extract(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV files; fails if ``path`` exists."""
     # A text that looks like the NULL marker gets one more backslash.
     escaped = _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
-    escaped.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    writer = escaped.write.mode("errorifexists").option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.options(**CSV_OPTIONS).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SCHEMA) -> DataFrame:
