@@ -57,3 +57,11 @@ def test_an_extract_file_holds_a_bounded_number_of_records(spark, scratch, monke
     extract.write_extract(rows, f"{scratch}/extract")
     found = extract.read_extract(spark, f"{scratch}/extract", rows.schema)
     assert len(found.inputFiles()) == 3 and sorted(r[0] for r in found.collect()) == list(range(5))
+
+
+def test_a_compressed_extract_keeps_values(spark, scratch):
+    rows = spark.createDataFrame(TRICKY, EXTRACT_SCHEMA)
+    extract.write_extract(rows, f"{scratch}/extract", compression="gzip")
+    found = extract.read_extract(spark, f"{scratch}/extract")
+    assert all(name.endswith(".csv.gz") for name in found.inputFiles())
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(TRICKY, key=str)

@@ -41,6 +41,12 @@ def test_merge_is_idempotent(spark, small_folder):
     assert again.distinct().count() == count
 
 
+def test_merging_creates_a_missing_table(spark, small_folder, scratch):
+    reports = read_reports(spark, small_folder)
+    merged = feed.merge_if_absent(f"{scratch}/merged", reports.unionByName(reports))
+    assert as_bag(merged.collect()) == as_bag(reports.distinct().collect())
+
+
 def test_clone_schema_describes_raw(spark, small_folder):
     rows = staging.clone_raw_schema(spark, small_folder).orderBy("position").collect()
     assert [(r.column_name, r.data_type, r.row_count) for r in rows][:4] == [

@@ -16,7 +16,7 @@ from tidyframe.plans import clean
 from tidyframe.plans.clean import deduplicated
 from tidyframe.schemas import RAW_SCHEMA, REPORT_COLUMNS
 from tidyframe.sources.tables import read_feed, read_reports, write_snapshot
-from tidyframe.workspace import fresh_path
+from tidyframe.workspace import fresh_path, path_exists
 
 # A record arriving more than this many days after its event counts as late.
 LATE_AFTER_DAYS = 30
@@ -53,12 +53,15 @@ def merge_if_absent(target_path: str, incoming: DataFrame) -> DataFrame:
     """Append to the Parquet table at ``target_path`` every distinct row of ``incoming`` it lacks.
 
     Rows compare on all report columns with NULL equal to NULL and '' apart
-    from NULL.  Running it again with the same input appends nothing.
+    from NULL.  Running it again with the same input appends nothing.  A table that does not
+    exist yet is created, and takes one shuffle of ``incoming`` alone.
     Returns the table read back.
     """
     spark = incoming.sparkSession
-    target = spark.read.schema(RAW_SCHEMA).parquet(target_path)
-    fresh = dedup.delete_matching(dedup.deduplicate(incoming.select(*REPORT_COLUMNS)), target, REPORT_COLUMNS)
+    fresh = dedup.deduplicate(incoming.select(*REPORT_COLUMNS))
+    if path_exists(spark, target_path):
+        target = spark.read.schema(RAW_SCHEMA).parquet(target_path)
+        fresh = dedup.delete_matching(fresh, target, REPORT_COLUMNS)
     fresh.write.mode("append").parquet(target_path)
     return spark.read.schema(RAW_SCHEMA).parquet(target_path)
 

@@ -52,12 +52,15 @@ def to_extract(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def write_extract(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed CSV files; fails if ``path`` exists."""
+def write_extract(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as a folder of headed CSV files; fails if ``path`` exists.
+
+    ``compression`` may name a codec such as ``gzip``; ``read_extract`` reads such files as well.
+    """
     # A text that looks like the NULL marker gets one more backslash.
     escaped = _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
     writer = escaped.write.mode("errorifexists").option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.options(**CSV_OPTIONS).csv(path)
+    writer.options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SCHEMA) -> DataFrame:
