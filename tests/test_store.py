@@ -208,6 +208,15 @@ def test_two_staging_tables_exist_however_often_they_are_built(spark, scratch):
     assert len(folders) == 3 and other.read("t", "id long").count() == 2
 
 
+def test_a_record_delivered_again_in_another_file_is_staged_once(spark, scratch):
+    _write(spark, scratch, [_report("Acme", "Retail", 10)])
+    at = dt.datetime(2023, 1, 5, tzinfo=dt.timezone.utc)
+    records = [(1, at, name, *_report("Q", None, 5)) for name in ("first", "second")]
+    spark.createDataFrame(records, FEED_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/report_feed.parquet")
+    found = staging.rebuild_staging_tables(spark, scratch).collect()
+    assert [tuple(r) for r in found] == [("layoffs_staging", 2), ("layoffs_staging2", 2)]
+
+
 def test_compaction_keeps_rows_and_open_readers(spark, scratch):
     ingest = FeedIngest(spark, f"{scratch}/work")
     for number in range(6):

@@ -109,8 +109,8 @@ def rebuild_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.read_reports(spark, folder)
     rows_per_file = tables.balanced_rows_per_file(raw)
     build_staging_tables(store, raw, rows_per_file)
-    # A repeated delivery repeats the whole row, so whole rows tell records apart without a sort.
-    records = dedup.deduplicate(tables.read_feed(spark, folder))
+    # A repeated delivery repeats the id and the report, which tell records apart without a sort.
+    records = dedup.deduplicate(tables.read_feed(spark, folder).select("feed_id", *REPORT_COLUMNS))
     version = build_staging_tables(store, raw.unionByName(records.select(*REPORT_COLUMNS)), rows_per_file)
     found = [(name, store.read(name, RAW_SCHEMA, version).count()) for name in sorted(version.tables)]
     return spark.createDataFrame(found, "table_name string, rows bigint")
